@@ -24,7 +24,12 @@ WHITESPACE_CLASS = (
     r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_OUTER_WS = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters as a plain string, for trimming without a regex.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -39,7 +44,7 @@ def null_tokens(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove all outer Unicode whitespace (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col_of(c), _OUTER_WS, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def enum(c: str | Column, allowed: Iterable[str], fallback: str = "unknown") -> Column:

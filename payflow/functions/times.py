@@ -8,7 +8,7 @@ null. Text without a zone is UTC, whatever the session time zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.functions.text import col_of, null_tokens
@@ -17,23 +17,47 @@ ISO_TIMESTAMP = (
     r"\A\d{4}-\d{2}-\d{2}"
     r"([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
-_MINUTES_ONLY = r"([ T]\d{2}:\d{2})(?=Z|[+-]\d|\z)"
 
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_SECOND = 1_000_000.0
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "Z", "+00:00", "GMT", "Etc/GMT"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
 
 def parse_utc_timestamp(c: str | Column) -> Column:
-    """Parse ISO date or date-time text to a UTC timestamp; null when invalid."""
+    """Parse ISO date or date-time text to a UTC timestamp; null when invalid.
+
+    The text is validated with one regex; the zone suffix is then split off
+    with plain substring tests. Zone-less text is read as UTC: directly when
+    the session time zone is UTC (the cheap path, as the jobs set it), else
+    by appending an explicit `Z`.
+    """
     v = null_tokens(c)
-    with_seconds = F.regexp_replace(v, _MINUTES_ONLY, "$1:00")
-    zoned = (
-        F.when(v.rlike(_HAS_ZONE), with_seconds)
-        .when(F.length(v) == 10, F.concat(v, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(with_seconds, F.lit("Z")))
+    n = F.length(v)
+    z_suffix = v.endswith("Z")
+    offset = (n > 10) & F.substring(v, -6, 1).isin("+", "-")
+    local = (
+        F.when(z_suffix, v.substr(F.lit(1), n - 1))
+        .when(offset, v.substr(F.lit(1), n - 6))
+        .otherwise(v)
+    )
+    zone = F.when(z_suffix, F.lit("Z")).when(offset, F.substring(v, -6, 6))
+    m = F.length(local)
+    full = (
+        F.when(m == 10, F.concat(local, F.lit(" 00:00:00")))
+        .when(m == 16, F.concat(local, F.lit(":00")))
+        .otherwise(local)
     )
-    return F.when(v.rlike(ISO_TIMESTAMP), F.try_to_timestamp(zoned))
+    if _session_is_utc():
+        parsed = F.when(zone.isNull(), F.try_to_timestamp(full)).otherwise(F.try_to_timestamp(F.concat(full, zone)))
+    else:
+        parsed = F.try_to_timestamp(F.concat(full, F.coalesce(zone, F.lit("Z"))))
+    return F.when(v.rlike(ISO_TIMESTAMP), parsed)
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:

@@ -23,6 +23,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def one_row(aggregated: DataFrame) -> Column:
+    """A one-row aggregate as a scalar subquery: a struct of its columns.
+
+    The subquery runs once and its value is used like a literal, so measures
+    such as a global mean reach every row without a join.
+    """
+    return aggregated.select(F.struct(*aggregated.columns)).scalar()
+
+
 def counters(
     df: DataFrame,
     table: str,
@@ -101,8 +110,8 @@ def fallbacks(stages: CleanStages) -> DataFrame:
     affected = {c: F.count_if(F.col(c) == v) for c, v in FALLBACKS[stages.table].items()}
     out = counters(stages.clean, stages.table, "fallback", affected)
     if stages.table == EVENTS:
-        total = stages.deduped.agg(F.count(F.lit(1)).alias("deduped_rows"))
-        out = out.crossJoin(total).withColumn("total_rows", F.col("deduped_rows")).drop("deduped_rows")
+        total = stages.deduped.agg(F.count(F.lit(1))).scalar()
+        out = out.withColumn("total_rows", total)
     return out.select(*AUDIT_COLUMNS)
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payflow.operators.cleaning import CleanStages, clean_stages, ts
+from payflow.operators.cleaning import CleanStages, clean_stages
 from payflow.plans.common import clean_layer, use_utc
 from payflow.schemas import CLIENTS, DEDUP_KEY, DEDUP_TIME, EVENTS, RETRIES
 from payflow.sources.raw import raw_table_path, read_raw
@@ -30,10 +30,14 @@ def write_clean_table(spark: SparkSession, clean: DataFrame, table: str, base: s
     """Replace one clean table below `base` and return it as written.
 
     Events are partitioned by UTC creation date, so date filters prune files.
+    They are range-partitioned on (date, event_id) first: each task then holds
+    a contiguous slice of dates and writes a few large files instead of one
+    small file per date, and a busy date is still split over several tasks.
     """
     path = clean_table_path(base, table)
     if table == EVENTS:
-        write_table(clean.withColumn(EVENT_DATE, F.to_date("created_at")), path, partition_by=[EVENT_DATE])
+        dated = clean.withColumn(EVENT_DATE, F.to_date("created_at"))
+        write_table(dated.repartitionByRange(F.col(EVENT_DATE), F.col("event_id")), path, partition_by=[EVENT_DATE])
         return read_table(spark, path).drop(EVENT_DATE)
     write_table(clean, path)
     return read_table(spark, path)
@@ -84,7 +88,8 @@ def key_group_counts(stages: CleanStages) -> DataFrame:
 
 def row_accounting(stages: CleanStages, clean_written: DataFrame) -> DataFrame:
     """raw_rows = duplicate_rows + rejected_rows + clean_rows for one table."""
-    counts = key_group_counts(stages).crossJoin(clean_written.agg(F.count(F.lit(1)).alias("clean_rows")))
+    clean_rows = clean_written.agg(F.count(F.lit(1))).scalar()
+    counts = key_group_counts(stages).withColumn("clean_rows", clean_rows)
     return counts.select(
         F.lit(stages.table).alias("table_name"),
         F.col("raw_rows"),
@@ -125,14 +130,3 @@ def clean_layer_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the clean layer in the session's workspace and account for every raw row."""
     return build_clean_layer(spark, raw_dir, workspace_dir(spark))
 
-
-__all__ = [
-    "build_clean_layer",
-    "clean_client_accounts",
-    "clean_layer_build",
-    "clean_payment_events",
-    "clean_retry_logs",
-    "raw_ingest_validated",
-    "read_clean_table",
-    "ts",
-]

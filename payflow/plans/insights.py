@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from payflow.functions import hour_start, hours_between, micros_between, pct, ratio
 from payflow.functions.times import MICROS_PER_HOUR
 from payflow.operators import reports as rep
+from payflow.operators.quality import one_row
 from payflow.operators.ranking import rank_within, top_k_within
 from payflow.operators.retries import events_with_retry_totals
 from payflow.operators.sessions import session_summary
 from payflow.operators.windows import trailing_sums
 from payflow.plans.common import clean_layer
 
-FAILED = F.col("status") == "failed"
+def is_failed() -> Column:
+    return F.col("status") == "failed"
 
 
 def volume_or_zero(c: str | Column = "amount") -> Column:
@@ -42,18 +44,18 @@ def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     ewr = events_with_retry_totals(events, retries)
     ev = ewr.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_if(FAILED).alias("failed"),
+        F.count_if(is_failed()).alias("failed"),
         F.count_if(F.col("retries") > 0).alias("retried"),
         F.sum("retries").alias("matched_retries"),
         F.sum("successful_retries").alias("matched_successes"),
         F.count_if((F.col("status") == "completed") & (F.col("retries") == 0)).alias("first_try"),
     )
     active = clients.join(events.select("client_id").distinct(), "client_id", "left_semi").agg(
-        F.count(F.lit(1)).alias("active_clients")
+        F.count(F.lit(1))
     )
-    return ev.crossJoin(active).select(
+    return ev.select(
         "total_events",
-        "active_clients",
+        active.scalar().alias("active_clients"),
         pct("failed", "total_events").alias("fail_rate"),
         pct("retried", "total_events").alias("retried_share"),
         pct("matched_successes", "matched_retries").alias("retry_success_rate"),
@@ -66,7 +68,7 @@ def _client_totals(events: DataFrame, retries: DataFrame) -> DataFrame:
     return events_with_retry_totals(events, retries).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("volume"),
-        F.count_if(FAILED).alias("failed"),
+        F.count_if(is_failed()).alias("failed"),
         F.count_if(F.col("retries") > 0).alias("retried"),
     )
 
@@ -172,7 +174,7 @@ def attempt_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     ewr = events_with_retry_totals(events, retries)
     return ewr.groupBy("type").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(FAILED).alias("failed_events"),
+        F.count_if(is_failed()).alias("failed_events"),
         F.count_if(F.col("retries") > 0).alias("retried_events"),
         F.count_if(F.col("max_attempt") >= 2).alias("reached_attempt_2"),
         F.count_if(F.col("max_attempt") >= 3).alias("reached_attempt_3"),
@@ -183,7 +185,7 @@ def attempt_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 def error_code_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failed events per error code, clients affected and retry recovery."""
     _, events, retries = _tables(spark, raw_dir)
-    failed = events_with_retry_totals(events.filter(FAILED), retries)
+    failed = events_with_retry_totals(events.filter(is_failed()), retries)
     g = failed.groupBy("error_code").agg(
         F.count(F.lit(1)).alias("failed_events"),
         F.count_distinct("client_id").alias("clients"),
@@ -215,7 +217,7 @@ def _fail_profile(df: DataFrame, keys: list[Column]) -> DataFrame:
     g = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),
         volume_or_zero().alias("total_volume"),
-        F.count_if(FAILED).alias("failed_events"),
+        F.count_if(is_failed()).alias("failed_events"),
     )
     return g.withColumn("fail_rate", pct("failed_events", "events"))
 
@@ -261,7 +263,7 @@ def corridor_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
         volume_or_zero().alias("total_volume"),
         F.count_distinct("client_id").alias("clients"),
         F.count_if(F.col("status") == "completed").alias("completed_events"),
-        F.count_if(FAILED).alias("failed"),
+        F.count_if(is_failed()).alias("failed"),
     )
     return g.withColumn("fail_rate", pct("failed", "events")).drop("failed")
 
@@ -345,7 +347,7 @@ def failure_spikes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hours whose failure share is over twice that of the preceding 168 hours."""
     _, events, _ = _tables(spark, raw_dir)
     hours = events.groupBy(hour_start("created_at").alias("timestamp")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(FAILED).alias("failed")
+        F.count(F.lit(1)).alias("events"), F.count_if(is_failed()).alias("failed")
     )
     hours = hours.withColumn("__h", F.floor(F.unix_seconds("timestamp") / 3600).cast("long"))
     trailing = trailing_sums(hours, "__h", 168, {"__prev_events": "events", "__prev_failed": "failed"})
@@ -386,7 +388,7 @@ def _client_daily(events: DataFrame) -> DataFrame:
         volume_or_zero().alias("total_volume"),
         direction("pay_in").alias("pay_in_volume"),
         direction("pay_out").alias("pay_out_volume"),
-        F.count_if(FAILED).alias("failed_events"),
+        F.count_if(is_failed()).alias("failed_events"),
     )
 
 
@@ -410,7 +412,7 @@ def rolling_client_fail_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per client and active day, failure rate over the trailing seven days."""
     _, events, _ = _tables(spark, raw_dir)
     daily = events.groupBy("client_id", F.to_date("created_at").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(FAILED).alias("f")
+        F.count(F.lit(1)).alias("n"), F.count_if(is_failed()).alias("f")
     )
     daily = daily.withColumn("__day", F.unix_date("event_date"))
     w = Window.partitionBy("client_id").orderBy("__day").rangeBetween(-6, 0)
@@ -443,10 +445,10 @@ def client_first_last_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dormant_clients(spark: SparkSession, raw_dir: str, days: int = 30) -> DataFrame:
     """Clean clients with no event in the last `days` days of data, or none at all."""
     clients, events, _ = _tables(spark, raw_dir)
-    reference = events.agg(F.max("created_at").alias("__ref"))
+    reference = events.agg(F.max("created_at")).scalar()
     last = events.groupBy("client_id").agg(F.max("created_at").alias("last_event_at"))
-    j = clients.select("client_id").join(last, "client_id", "left").crossJoin(reference)
-    inactive = F.floor(micros_between("last_event_at", "__ref") / F.lit(86_400_000_000)).cast("int")
+    j = clients.select("client_id").join(last, "client_id", "left")
+    inactive = F.floor(micros_between("last_event_at", reference) / F.lit(86_400_000_000)).cast("int")
     out = j.select("client_id", "last_event_at", inactive.alias("days_inactive"))
     return out.filter(F.col("last_event_at").isNull() | (F.col("days_inactive") >= days))
 
@@ -496,12 +498,12 @@ def client_volume_pareto(spark: SparkSession, raw_dir: str) -> DataFrame:
         "volume_rank",
         running_sums={"__running": "total_volume"},
     )
-    total = s.agg(F.sum("total_volume").alias("__total"))
-    return ranked.crossJoin(total).select(
+    total = s.agg(F.sum("total_volume")).scalar()
+    return ranked.select(
         "client_id",
         F.col("volume_rank").cast("long"),
         "total_volume",
-        (F.col("__running") * F.lit(100.0) / F.col("__total")).alias("cumulative_share"),
+        (F.col("__running") * F.lit(100.0) / total).alias("cumulative_share"),
     )
 
 
@@ -510,16 +512,16 @@ def client_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, events, _ = _tables(spark, raw_dir)
     return session_summary(
         events,
-        [F.count(F.lit(1)).alias("events"), volume_or_zero().alias("total_volume"), F.count_if(FAILED).alias("failed_events")],
+        [F.count(F.lit(1)).alias("events"), volume_or_zero().alias("total_volume"), F.count_if(is_failed()).alias("failed_events")],
     ).select("client_id", "session_start", "session_end", "events", "total_volume", "failed_events")
 
 
 def stale_open_events(spark: SparkSession, raw_dir: str, hours: int = 24) -> DataFrame:
     """Payments still open more than `hours` after creation, as of the latest event."""
     _, events, _ = _tables(spark, raw_dir)
-    reference = events.agg(F.max("created_at").alias("__ref"))
+    reference = events.agg(F.max("created_at")).scalar()
     open_ = events.filter(F.col("status").isin("created", "processing") & F.col("completed_at").isNull())
-    j = open_.crossJoin(reference).withColumn("age_hours", hours_between("created_at", "__ref"))
+    j = open_.withColumn("age_hours", hours_between("created_at", reference))
     return j.filter(F.col("age_hours") > hours).select("event_id", "client_id", "status", "created_at", "age_hours")
 
 
@@ -535,8 +537,8 @@ def _active_fail_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
 def anomalous_clients(spark: SparkSession, raw_dir: str, z: float = 2.0) -> DataFrame:
     """Active clients whose fail rate is more than z sample deviations from the mean."""
     rates = _active_fail_rates(spark, raw_dir)
-    stats = rates.agg(F.avg("fail_rate").alias("mean_fail_rate"), F.stddev_samp("fail_rate").alias("stddev_fail_rate"))
-    j = rates.crossJoin(stats)
+    stats = one_row(rates.agg(F.avg("fail_rate").alias("m"), F.stddev_samp("fail_rate").alias("s")))
+    j = rates.withColumns({"mean_fail_rate": stats["m"], "stddev_fail_rate": stats["s"]})
     dev = F.col("fail_rate") - F.col("mean_fail_rate")
     keep = F.col("stddev_fail_rate").isNotNull() & (F.col("stddev_fail_rate") > 0)
     keep = keep & (F.abs(dev) > F.lit(z) * F.col("stddev_fail_rate"))
@@ -584,11 +586,12 @@ def robust_anomalous_clients(spark: SparkSession, raw_dir: str, z: float = 2.0,
 def failure_rate_shrinkage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-client failure rate shrunk toward the population (beta-binomial moments)."""
     _, events, _ = _tables(spark, raw_dir)
-    per = events.groupBy("client_id").agg(F.count(F.lit(1)).alias("events"), F.count_if(FAILED).alias("failed_events"))
+    per = events.groupBy("client_id").agg(F.count(F.lit(1)).alias("events"), F.count_if(is_failed()).alias("failed_events"))
     per = per.withColumn("raw_rate", ratio("failed_events", "events"))
-    stats = per.agg(F.avg("raw_rate").alias("m"), F.var_samp("raw_rate").alias("v"))
+    stats = one_row(per.agg(F.avg("raw_rate").alias("m"), F.var_samp("raw_rate").alias("v")))
     c = F.col("m") * (F.lit(1.0) - F.col("m")) / F.col("v") - F.lit(1.0)
-    j = per.crossJoin(stats).withColumn("c", F.when(F.col("v").isNotNull() & (F.col("v") != 0), c))
+    j = per.withColumns({"m": stats["m"], "v": stats["v"]})
+    j = j.withColumn("c", F.when(F.col("v").isNotNull() & (F.col("v") != 0), c))
     a, b = F.col("m") * F.col("c"), (F.lit(1.0) - F.col("m")) * F.col("c")
     shrunk = (F.col("failed_events") + a) / (F.col("events") + a + b)
     use = F.col("c").isNotNull() & (F.col("c") > 0)

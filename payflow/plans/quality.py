@@ -191,20 +191,21 @@ def validate_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("matched_events")
     )
     total = events.agg(F.count(F.lit(1)).alias("clean_events"))
-    row = client_rows.crossJoin(s).crossJoin(h).crossJoin(matched).crossJoin(total)
+    s, h = q.one_row(s), q.one_row(h)
+    matched, total = matched.scalar(), total.scalar()
     checks = {
         "client_rows": F.col("v"),
-        "status_counts": F.col("status_counts"),
-        "retry_outcomes": F.col("retry_outcomes"),
-        "percent_range": F.col("client_pct") + F.col("series_pct"),
-        "retry_rate_null": F.col("retry_rate_null"),
-        "hour_retried": F.col("hour_retried"),
-        "hourly_total": (F.col("hourly_events") != F.col("clean_events")).cast("long"),
-        "client_total": (F.coalesce(F.col("client_events"), F.lit(0)) != F.col("matched_events")).cast("long"),
+        "status_counts": s["status_counts"],
+        "retry_outcomes": s["retry_outcomes"],
+        "percent_range": s["client_pct"] + h["series_pct"],
+        "retry_rate_null": s["retry_rate_null"],
+        "hour_retried": h["hour_retried"],
+        "hourly_total": (h["hourly_events"] != total).cast("long"),
+        "client_total": (F.coalesce(s["client_events"], F.lit(0)) != matched).cast("long"),
     }
     cols = [e.cast("long").alias(n) for n, e in checks.items()]
     stack = ", ".join(f"'{n}', {n}" for n in checks)
-    return row.select(*cols).select(F.expr(f"stack({len(checks)}, {stack}) AS (check_name, violations)"))
+    return client_rows.select(*cols).select(F.expr(f"stack({len(checks)}, {stack}) AS (check_name, violations)"))
 
 
 STATUS_PRIORITY = ["completed", "failed", "processing", "created", "unknown"]
