@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from payflow.functions.text import col_of, null_tokens
+from payflow.functions.text import col_of
 
 ISO_TIMESTAMP = (
     r"\A\d{4}-\d{2}-\d{2}"
@@ -21,6 +21,8 @@ ISO_TIMESTAMP = (
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_SECOND = 1_000_000.0
 
+_MINUTES_ONLY = r"([ T]\d{2}:\d{2})(?=Z|[+-]\d|\z)"
+
 _UTC_NAMES = {"UTC", "Etc/UTC", "Z", "+00:00", "GMT", "Etc/GMT"}
 
 
@@ -32,31 +34,25 @@ def _session_is_utc() -> bool:
 def parse_utc_timestamp(c: str | Column) -> Column:
     """Parse ISO date or date-time text to a UTC timestamp; null when invalid.
 
-    The text is validated with one regex; the zone suffix is then split off
-    with plain substring tests. Zone-less text is read as UTC: directly when
-    the session time zone is UTC (the cheap path, as the jobs set it), else
-    by appending an explicit `Z`.
+    One regex validates the shape; Spark's own timestamp cast then reads it.
+    Null-like tokens fail the shape test, so they need no separate mapping.
+    Zone-less text is read as UTC: directly when the session time zone is
+    UTC (the cheap path; the jobs set it), else by appending an explicit `Z`.
+    The cast does not accept a zone after minutes without seconds, so those
+    rare values are given `:00` seconds and parsed again.
     """
-    v = null_tokens(c)
-    n = F.length(v)
-    z_suffix = v.endswith("Z")
-    offset = (n > 10) & F.substring(v, -6, 1).isin("+", "-")
-    local = (
-        F.when(z_suffix, v.substr(F.lit(1), n - 1))
-        .when(offset, v.substr(F.lit(1), n - 6))
-        .otherwise(v)
-    )
-    zone = F.when(z_suffix, F.lit("Z")).when(offset, F.substring(v, -6, 6))
-    m = F.length(local)
-    full = (
-        F.when(m == 10, F.concat(local, F.lit(" 00:00:00")))
-        .when(m == 16, F.concat(local, F.lit(":00")))
-        .otherwise(local)
-    )
+    v = col_of(c)
     if _session_is_utc():
-        parsed = F.when(zone.isNull(), F.try_to_timestamp(full)).otherwise(F.try_to_timestamp(F.concat(full, zone)))
+        direct = F.try_to_timestamp(v)
+        retried = F.try_to_timestamp(F.regexp_replace(v, _MINUTES_ONLY, "$1:00"))
+        parsed = F.coalesce(direct, retried)
     else:
-        parsed = F.try_to_timestamp(F.concat(full, F.coalesce(zone, F.lit("Z"))))
+        n = F.length(v)
+        offset = (n > 10) & F.substring(v, -6, 1).isin("+", "-")
+        zoned = v.endswith("Z") | offset
+        with_seconds = F.regexp_replace(v, _MINUTES_ONLY, "$1:00")
+        padded = F.when(n == 10, F.concat(v, F.lit("T00:00:00Z"))).otherwise(F.concat(with_seconds, F.lit("Z")))
+        parsed = F.try_to_timestamp(F.when(zoned, with_seconds).otherwise(padded))
     return F.when(v.rlike(ISO_TIMESTAMP), parsed)
 
 
