@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.plans import cleaning, insights, quality, reports
+from payflow.plans import cleaning, insights, models, pipeline, quality, reports, sketches
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -77,4 +77,18 @@ JOBS: dict[str, Job] = {
     "robust_anomalous_clients": insights.robust_anomalous_clients,
     "failure_rate_shrinkage": insights.failure_rate_shrinkage,
     "amount_outliers_by_client": insights.amount_outliers_by_client,
+    "approx_distinct_clients_by_hour": sketches.approx_distinct_clients_by_hour,
+    "approx_amount_quantiles_by_client": sketches.approx_amount_quantiles_by_client,
+    "approx_delay_percentiles_by_type": sketches.approx_delay_percentiles_by_type,
+    "heavy_hitter_clients": sketches.heavy_hitter_clients,
+    "stratified_event_sample": sketches.stratified_event_sample,
+    "materialize_report": pipeline.materialize_report,
+    "materialize_all_reports": pipeline.materialize_all_reports,
+    "sql_over_clean_tables": pipeline.sql_over_clean_tables,
+    "event_date_partitions": pipeline.event_date_partitions,
+    "incremental_events_merge": pipeline.incremental_events_merge,
+    "incremental_retries_merge": pipeline.incremental_retries_merge,
+    "failure_risk_model": models.failure_risk_model,
+    "retry_success_model": models.retry_success_model,
+    "client_segments": models.client_segments,
 }

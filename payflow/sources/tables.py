@@ -90,3 +90,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below `path` (empty when it does not exist)."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+class VersionedTable:
+    """A Parquet table published as numbered, immutable versions.
+
+    Each write goes to a new folder `v=<n>`; a version counts once Spark's
+    job commit has written its `_SUCCESS` marker, and readers take the
+    highest such version. A write that stops half-way is never read, a rerun
+    simply writes the next number, and no folder is ever rewritten in place,
+    so a job may read the current version while writing the next one.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        out = []
+        for name in list_subdirs(self.spark, self.base):
+            if name.startswith("v=") and name[2:].isdigit():
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def _path(self, n: int) -> str:
+        return f"{self.base}/v={n:08d}"
+
+    def current_version(self) -> int | None:
+        for n in reversed(self._versions()):
+            if path_exists(self.spark, f"{self._path(n)}/_SUCCESS"):
+                return n
+        return None
+
+    def read(self) -> DataFrame | None:
+        n = self.current_version()
+        return None if n is None else self.spark.read.parquet(self._path(n))
+
+    def write_next(self, df: DataFrame) -> int:
+        versions = self._versions()
+        n = (versions[-1] + 1) if versions else 1
+        df.write.mode("errorifexists").parquet(self._path(n))
+        return n
