@@ -74,3 +74,25 @@ def top_k_within(df: DataFrame, keys: list[str], order: list[Column], k: int, na
     """The first `k` rows of each group in `order`, numbered 1..k as `name`."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add `name`: the largest `value_col` among rows with a strictly smaller `order_col`.
+
+    Works like `rank_within` without groups: rows are first reduced to one
+    per distinct `order_col` value, range-partitioned, given a running
+    maximum within each slice plus the maximum of all earlier slices, and
+    joined back. Null when no earlier row has a value.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_key = df.groupBy(order_col).agg(F.max(value_col).alias("__v"))
+    ranged = per_key.repartitionByRange(n, F.col(order_col)).withColumn(_PID, F.spark_partition_id())
+    earlier_in_slice = Window.partitionBy(_PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__in_slice", F.max("__v").over(earlier_in_slice))
+    slices = local.groupBy(_PID).agg(F.max("__v").alias("__slice_max"))
+    earlier_slices = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(_PID, F.max("__slice_max").over(earlier_slices).alias("__carried"))
+    keyed = local.join(offsets, _PID, "inner").select(
+        order_col, F.greatest(F.col("__in_slice"), F.col("__carried")).alias(name)
+    )
+    return df.join(keyed, order_col, "left")

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from payflow.plans import cleaning, insights, models, pipeline, quality, reports, sketches
+from payflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -91,4 +92,11 @@ JOBS: dict[str, Job] = {
     "failure_risk_model": models.failure_risk_model,
     "retry_success_model": models.retry_success_model,
     "client_segments": models.client_segments,
+    "streaming_clean_events": streaming.streaming_clean_events,
+    "streaming_event_time_series": streaming.streaming_event_time_series,
+    "streaming_client_summary": streaming.streaming_client_summary,
+    "streaming_retry_enrichment": streaming.streaming_retry_enrichment,
+    "streaming_failure_alerts": streaming.streaming_failure_alerts,
+    "streaming_client_sessions": streaming.streaming_client_sessions,
+    "streaming_late_rows": streaming.streaming_late_rows,
 }

@@ -15,11 +15,16 @@ from functools import cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent
+SQL_DIRS = [SQL_DIR, SQL_DIR.parent / "streaming"]
 
 
 @cache
 def sql_file(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no SQL statement named {name}")
 
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
@@ -37,4 +42,4 @@ def statement(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "clean_layer")
+    return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql") if p.stem != "clean_layer")

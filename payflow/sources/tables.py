@@ -145,3 +145,42 @@ class VersionedTable:
         n = (versions[-1] + 1) if versions else 1
         df.write.mode("errorifexists").parquet(self._path(n))
         return n
+
+
+class BatchSink:
+    """Per-batch output that a replayed batch does not duplicate.
+
+    Batch `b` is written once to `batch=<b>`; when a restart replays a batch
+    whose output is complete, the write is skipped. A write that stopped
+    half-way is left alone and the replay writes a fresh attempt folder next
+    to it. Readers take one complete folder per batch.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _complete(self) -> dict[int, str]:
+        done: dict[int, str] = {}
+        for name in sorted(list_subdirs(self.spark, self.base)):
+            if not name.startswith("batch="):
+                continue
+            bid = int(name[len("batch="):].split(".")[0])
+            path = f"{self.base}/{name}"
+            if bid not in done and path_exists(self.spark, f"{path}/_SUCCESS"):
+                done[bid] = path
+        return done
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        if batch_id in self._complete():
+            return
+        path = f"{self.base}/batch={batch_id}"
+        if path_exists(self.spark, path):
+            path = f"{path}.{run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+
+    def read(self, schema: str, before: int | None = None) -> DataFrame:
+        paths = [p for b, p in self._complete().items() if before is None or b < before]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
