@@ -1,9 +1,9 @@
 """Approximate and sampled measures with bounded memory per task.
 
-These use Spark's mergeable summaries: HyperLogLog++ for distinct counts,
-Greenwald-Khanna quantile summaries for percentiles and a frequent-items
-summary for heavy hitters. Each summary is built per partition and merged,
-so no group is ever gathered into one task.
+These use Spark's mergeable summaries: Greenwald-Khanna quantile summaries
+for percentiles, a frequent-items summary for heavy hitters and, where the
+groups are large, HyperLogLog++ for distinct counts. Each summary is built
+per partition and merged, so no group is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -17,12 +17,27 @@ from payflow.plans.common import clean_layer
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_clients_by_hour(spark: SparkSession, raw_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Events and an HLL++ estimate of distinct client ids per UTC creation hour."""
+def approx_distinct_clients_by_hour(spark: SparkSession, raw_dir: str, rsd: float | None = None) -> DataFrame:
+    """Events and the number of distinct client ids per UTC creation hour.
+
+    By default the count comes from a two-step aggregation: (hour, client)
+    pairs are combined map-side and then counted per hour. That is exact and
+    costs one shuffle of distinct pairs, which is small because an hour holds
+    few clients compared with its events. A HyperLogLog++ sketch (`rsd` set)
+    has no shuffle of pairs but, in hours with a handful of clients, a single
+    register collision already exceeds a 10% error, so it is only offered
+    for hours with very many clients.
+    """
     _, events, _ = clean_layer(spark, raw_dir).tables()
-    return events.groupBy(hour_start("created_at").alias("timestamp")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_clients"),
+    hour = hour_start("created_at").alias("timestamp")
+    if rsd is not None:
+        return events.groupBy(hour).agg(
+            F.count(F.lit(1)).alias("events"),
+            F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_clients"),
+        )
+    pairs = events.groupBy(hour, "client_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("timestamp").agg(
+        F.sum("n").cast("long").alias("events"), F.count(F.lit(1)).cast("double").alias("approx_clients")
     )
 
 
