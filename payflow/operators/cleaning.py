@@ -14,7 +14,7 @@ column expressions; one shuffle (on the key) per table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,16 +170,33 @@ def normalize_retries(df: DataFrame) -> DataFrame:
 NORMALIZERS = {CLIENTS: normalize_clients, EVENTS: normalize_events, RETRIES: normalize_retries}
 
 
-@dataclass
 class CleanStages:
-    """The intermediate frames of one table's cleaning, for audits and reuse."""
+    """The intermediate frames of one table's cleaning, for audits and reuse.
 
-    table: str
-    raw: DataFrame
-    parsed: DataFrame
-    deduped: DataFrame
-    validated: DataFrame
-    clean: DataFrame
+    Each stage is planned on first use, so a job that needs only some of them
+    does not pay for analysing the others.
+    """
+
+    def __init__(self, raw: DataFrame, table: str):
+        self.raw = raw
+        self.table = table
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return parse_times(self.raw, self.table)
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        return deduplicate(self.parsed, self.table)
+
+    @cached_property
+    def validated(self) -> DataFrame:
+        return validate(self.deduped, self.table)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        kept = self.validated.filter(F.col(REJECT_REASON).isNull())
+        return NORMALIZERS[self.table](kept)
 
     def duplicates(self) -> DataFrame:
         """Raw rows (with parsed times) that lost the one-row-per-key choice."""
@@ -191,11 +208,7 @@ class CleanStages:
 
 
 def clean_stages(raw: DataFrame, table: str) -> CleanStages:
-    parsed = parse_times(raw, table)
-    deduped = deduplicate(parsed, table)
-    validated = validate(deduped, table)
-    kept = validated.filter(F.col(REJECT_REASON).isNull())
-    return CleanStages(table, raw, parsed, deduped, validated, NORMALIZERS[table](kept))
+    return CleanStages(raw, table)
 
 
 def clean_clients(raw_clients: DataFrame) -> DataFrame:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from payflow.operators.cleaning import CleanStages, clean_stages
 from payflow.plans.common import clean_layer, use_utc
-from payflow.schemas import CLIENTS, DEDUP_KEY, DEDUP_TIME, EVENTS, RETRIES
+from payflow.schemas import CLIENTS, DEDUP_KEY, DEDUP_TIME, EVENT_DATE, EVENTS, RETRIES
 from payflow.sources.raw import raw_table_path, read_raw
 from payflow.sources.tables import read_table, workspace_dir, write_csv, write_table
 
-EVENT_DATE = "event_date"
 
 
 def clean_table_path(base: str, table: str) -> str:

@@ -1,16 +1,30 @@
-"""Shared set-up for the jobs: session settings and the clean layer in memory."""
+"""Shared set-up for the jobs: session settings and the clean layer.
+
+`clean_layer` plans the cleaning of the raw tables below a folder. Jobs that
+only need the clean tables call `.tables()`, which reuses a stored snapshot
+of the clean layer when one exists for exactly these raw files (keyed by
+their size, file count and modification time) and writes one otherwise, so
+the deduplication shuffle runs once per raw snapshot rather than once per
+report. Audits, which look at raw rows, use the stages directly.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payflow.operators.cleaning import CleanStages, clean_stages
-from payflow.schemas import CLIENTS, EVENTS, RETRIES
-from payflow.sources.raw import read_raw_tables
+from payflow.schemas import CLIENTS, EVENT_DATE, EVENTS, RETRIES
+from payflow.sources.raw import raw_table_path, read_raw
+from payflow.sources.tables import VersionedTable, content_fingerprint, workspace_dir
+
+# Set to "false" to always recompute the clean layer from the raw tables.
+REUSE_CONF = "spark.payflow.reuseCleanLayer"
 
-SQL_DIR_NAME = "sql"
+# Snapshots already opened in this process, so their file listing is reused.
+_SNAPSHOTS: dict[tuple[int, str], tuple[DataFrame, DataFrame, DataFrame]] = {}
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -19,28 +33,93 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-@dataclass
 class CleanLayer:
-    clients: CleanStages
-    events: CleanStages
-    retries: CleanStages
+    """The cleaning stages of the three raw tables below one folder.
+
+    Raw tables are opened on first use, so a job answered from a stored
+    snapshot never lists or plans the raw files.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str | None = None, raw: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.raw_dir = raw_dir
+        self._raw = raw
+
+    def _stages(self, table: str) -> CleanStages:
+        if self._raw is not None:
+            return clean_stages(self._raw[table], table)
+        return clean_stages(read_raw(self.spark, raw_table_path(self.raw_dir, table), table), table)
+
+    @cached_property
+    def clients(self) -> CleanStages:
+        return self._stages(CLIENTS)
+
+    @cached_property
+    def events(self) -> CleanStages:
+        return self._stages(EVENTS)
+
+    @cached_property
+    def retries(self) -> CleanStages:
+        return self._stages(RETRIES)
 
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The clean clients, events and retries, from a stored snapshot when possible."""
+        stored = stored_snapshot(self) if self.raw_dir else None
+        if stored is not None:
+            return stored
         return self.clients.clean, self.events.clean, self.retries.clean
 
     def stages(self) -> dict[str, CleanStages]:
         return {CLIENTS: self.clients, EVENTS: self.events, RETRIES: self.retries}
 
 
-def clean_layer_from_raw(raw: dict[str, DataFrame]) -> CleanLayer:
-    return CleanLayer(
-        clean_stages(raw[CLIENTS], CLIENTS),
-        clean_stages(raw[EVENTS], EVENTS),
-        clean_stages(raw[RETRIES], RETRIES),
-    )
+def clean_layer_from_raw(spark: SparkSession, raw: dict[str, DataFrame]) -> CleanLayer:
+    """Plan the cleaning of raw tables already opened (keyed clients/events/retries)."""
+    return CleanLayer(spark, raw=raw)
 
 
 def clean_layer(spark: SparkSession, raw_dir: str) -> CleanLayer:
-    """Read the raw landing tables below `raw_dir` and plan their cleaning."""
+    """Plan the cleaning of the raw landing tables below `raw_dir`."""
     use_utc(spark)
-    return clean_layer_from_raw(read_raw_tables(spark, raw_dir))
+    return CleanLayer(spark, raw_dir)
+
+
+def stored_snapshot(layer: CleanLayer) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """The clean tables of this exact raw snapshot, written once and then reused.
+
+    Returns None (recompute in the plan) when reuse is switched off or no
+    workspace is configured. Concurrent writers of the same snapshot race
+    only for the version number; the loser reads the winner's version.
+    """
+    spark = layer.spark
+    if spark.conf.get(REUSE_CONF, "true").lower() != "true":
+        return None
+    try:
+        root = workspace_dir(spark)
+    except RuntimeError:
+        return None
+    paths = [raw_table_path(layer.raw_dir, t) for t in (CLIENTS, EVENTS, RETRIES)]
+    snapshot = f"{root}/clean_snapshots/{content_fingerprint(spark, paths)}"
+    known = _SNAPSHOTS.get((id(spark), snapshot))
+    if known is not None:
+        return known
+    out = []
+    for table, stages in layer.stages().items():
+        store = VersionedTable(spark, f"{snapshot}/{table}")
+        df = store.read()
+        if df is None:
+            clean, partition_by = stages.clean, None
+            if table == EVENTS:
+                clean = clean.withColumn(EVENT_DATE, F.to_date("created_at"))
+                clean = clean.repartitionByRange(F.col(EVENT_DATE), F.col("event_id"))
+                partition_by = [EVENT_DATE]
+            try:
+                store.write_next(clean, partition_by)
+            except Exception:
+                if store.read() is None:
+                    raise
+            df = store.read()
+        out.append(df.drop(EVENT_DATE) if table == EVENTS else df)
+    result = (out[0], out[1], out[2])
+    _SNAPSHOTS[(id(spark), snapshot)] = result
+    return result

@@ -52,6 +52,9 @@ RAW_COLUMNS = {
     RETRIES: RAW_RETRY_COLUMNS,
 }
 
+# Partition column of the stored clean events: UTC creation date.
+EVENT_DATE = "event_date"
+
 # Key and time column used to keep one row per key.
 DEDUP_KEY = {CLIENTS: "client_id", EVENTS: "event_id", RETRIES: "retry_id"}
 DEDUP_TIME = {CLIENTS: "sign_up_date", EVENTS: "created_at", RETRIES: "retry_time"}

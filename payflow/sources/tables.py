@@ -140,10 +140,13 @@ class VersionedTable:
         n = self.current_version()
         return None if n is None else self.spark.read.parquet(self._path(n))
 
-    def write_next(self, df: DataFrame) -> int:
+    def write_next(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         versions = self._versions()
         n = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self._path(n))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._path(n))
         return n
 
 
@@ -184,3 +187,20 @@ class BatchSink:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def content_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the size, file count and modification time of each path.
+
+    Changes whenever files are added, replaced or removed, so a table derived
+    from the paths can be reused exactly while they stay the same.
+    """
+    import hashlib
+
+    parts = []
+    for p in paths:
+        hpath, fs = _fs(spark, p)
+        summary = fs.getContentSummary(hpath)
+        mtime = fs.getFileStatus(hpath).getModificationTime()
+        parts.append(f"{hpath.toUri()}|{summary.getLength()}|{summary.getFileCount()}|{mtime}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
