@@ -7,7 +7,8 @@ large share of the data. Instead the rows are range-partitioned on
 numbers its slice, a small table of slice sizes per (task, group) gives each
 slice its offset, and a join adds the offset back. The slice table has at
 most one row per task and group, so its size is bounded by the partition
-count, not by the data.
+count, not by the data. The sliced rows are checkpointed (to the session's
+checkpoint directory) so that every later use sees the same slices.
 
 `top_k_within` keeps the first k rows per group; `row_number() <= k` lets
 Catalyst limit each group map-side before the shuffle.
@@ -48,6 +49,10 @@ def rank_within(
     local = ranged.withColumn(_LOCAL, F.row_number().over(w)).withColumns(
         {f"__run_{o}": F.sum(c).over(running) for o, c in running_sums.items()}
     )
+    # The slice of a row comes from a sampled range partitioning; checkpointing
+    # fixes it once, so the slice sizes and the rows cannot disagree when a
+    # stage is recomputed (after a lost executor or in a second branch).
+    local = local.checkpoint(eager=True)
     slices = local.groupBy(_PID, *keys).agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(c).alias(f"__tot_{o}") for o, c in running_sums.items()]
     )
@@ -88,7 +93,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str, partiti
     per_key = df.groupBy(order_col).agg(F.max(value_col).alias("__v"))
     ranged = per_key.repartitionByRange(n, F.col(order_col)).withColumn(_PID, F.spark_partition_id())
     earlier_in_slice = Window.partitionBy(_PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__in_slice", F.max("__v").over(earlier_in_slice))
+    local = ranged.withColumn("__in_slice", F.max("__v").over(earlier_in_slice)).checkpoint(eager=True)
     slices = local.groupBy(_PID).agg(F.max("__v").alias("__slice_max"))
     earlier_slices = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(_PID, F.max("__slice_max").over(earlier_slices).alias("__carried"))

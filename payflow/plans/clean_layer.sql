@@ -1,5 +1,5 @@
--- Clean layer in plain SQL (DuckDB dialect): the reference statement of the
--- cleaning rules, used by tests as an independent oracle. It defines the CTEs
+-- Clean layer in plain SQL (DuckDB dialect): the cleaning rules stated a second
+-- time, independently of the Spark code, for tests to compare against. It defines the CTEs
 -- clean_clients, clean_events and clean_retries, plus the intermediate
 -- parsed_*, deduped_* and validated_* steps, over the raw views
 -- client_accounts, payment_events and retry_logs.
