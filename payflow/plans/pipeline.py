@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.operators import reports as rep
-from payflow.operators.incremental import clean_from_state, merge_batch
+from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
 from payflow.plans.cleaning import EVENT_DATE, build_clean_layer, read_clean_table
 from payflow.plans.common import clean_layer, use_utc
 from payflow.operators import quality as q
 from payflow.schemas import CLIENTS, EVENTS, RETRIES
 from payflow.sources.raw import raw_table_path, read_raw
-from payflow.sources.tables import VersionedTable, path_exists, run_id, workspace_dir, write_csv, write_table
+from payflow.sources.tables import PartitionedVersions, path_exists, run_id, workspace_dir, write_csv, write_table
 
 log = logging.getLogger("payflow")
 
@@ -170,12 +170,12 @@ BATCH_CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 def incremental_merge(spark: SparkSession, raw_dir: str, table: str, state_dir: str, cutoff=BATCH_CUTOFF) -> DataFrame:
     """Clean the rows that arrived before `cutoff`, then upsert the later ones.
 
-    The state is a versioned table of winning copies below `state_dir`; the
-    returned clean table equals cleaning all rows at once.
+    The state is a date-partitioned, versioned table of winning copies below
+    `state_dir`; the returned clean table equals cleaning all rows at once.
     """
     use_utc(spark)
     raw = read_raw(spark, raw_table_path(raw_dir, table), table)
-    store = VersionedTable(spark, state_dir)
+    store = PartitionedVersions(spark, state_dir, STATE_PART)
     first = raw.filter(F.col("ingested_at") < F.lit(cutoff))
     later = raw.filter(F.col("ingested_at") >= F.lit(cutoff))
     merge_batch(store, first, table)

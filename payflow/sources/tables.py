@@ -204,3 +204,96 @@ def content_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         mtime = fs.getFileStatus(hpath).getModificationTime()
         parts.append(f"{hpath.toUri()}|{summary.getLength()}|{summary.getFileCount()}|{mtime}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+class PartitionedVersions:
+    """A Parquet table whose partitions are replaced independently, by version.
+
+    Version `n` lives in `v=<n>/` and holds only the partitions it replaced,
+    written in one job partitioned by `part_col`; the list of replaced
+    partitions is kept beside it, so a partition that became empty is still
+    replaced. The current table takes, for each partition, the latest
+    complete version that replaced it. A merge therefore rewrites only the
+    partitions it touches, and like `VersionedTable` nothing is rewritten in
+    place and a half-written version is never read.
+    """
+
+    EMPTY = "__none__"
+
+    def __init__(self, spark: SparkSession, base: str, part_col: str = "part"):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.part_col = part_col
+
+    def _numbers(self) -> list[int]:
+        out = []
+        for name in list_subdirs(self.spark, self.base):
+            if name.startswith("v=") and name[2:].isdigit():
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def _dir(self, n: int) -> str:
+        return f"{self.base}/v={n:08d}"
+
+    def _touched(self, n: int) -> list[str] | None:
+        manifest = f"{self._dir(n)}.parts"
+        if not (path_exists(self.spark, f"{self._dir(n)}/_SUCCESS") and path_exists(self.spark, manifest)):
+            return None
+        return [line for line in read_text_file(self.spark, manifest).splitlines() if line]
+
+    def current(self) -> dict[str, int]:
+        """For each partition value, the version that holds it now."""
+        owner: dict[str, int] = {}
+        for n in self._numbers():
+            parts = self._touched(n)
+            for p in parts or []:
+                owner[p] = n
+        return owner
+
+    def read(self, parts: list[str] | None = None) -> DataFrame | None:
+        """The current rows (without `part_col`), optionally of some partitions only."""
+        owner = self.current()
+        if not owner:
+            return None
+        wanted = owner if parts is None else {p: owner[p] for p in parts if p in owner}
+        leaves = [f"{self._dir(n)}/{self.part_col}={p}" for p, n in sorted(owner.items())]
+        leaves = [leaf for leaf in leaves if path_exists(self.spark, leaf)]
+        if not leaves:
+            return None
+        schema = self.spark.read.parquet(leaves[0]).schema
+        paths = [f"{self._dir(n)}/{self.part_col}={p}" for p, n in sorted(wanted.items())]
+        paths = [path for path in paths if path_exists(self.spark, path)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, df: DataFrame, touched: list[str]) -> int:
+        """Write `df` (with `part_col`) as the next version replacing `touched` partitions."""
+        numbers = self._numbers()
+        n = (numbers[-1] + 1) if numbers else 1
+        df.write.mode("errorifexists").partitionBy(self.part_col).parquet(self._dir(n))
+        write_text_file(self.spark, f"{self._dir(n)}.parts", "\n".join(touched) + "\n")
+        return n
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file: first under a temporary name, then renamed into place."""
+    hpath, fs = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{run_id()}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, hpath):
+        raise OSError(f"could not publish {path}")

@@ -18,8 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.operators.incremental import clean_from_state, merge_batch
-from payflow.sources.tables import VersionedTable
+from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
+from payflow.sources.tables import PartitionedVersions, VersionedTable
 from payflow.streaming.source import raw_stream
 
 
@@ -29,7 +29,7 @@ class CleanState:
     def __init__(self, spark: SparkSession, base: str, table: str):
         self.spark = spark
         self.table = table
-        self.store = VersionedTable(spark, os.path.join(base, f"state_{table}"))
+        self.store = PartitionedVersions(spark, os.path.join(base, f"state_{table}"), STATE_PART)
 
     def merge(self, raw_batch: DataFrame) -> None:
         merge_batch(self.store, raw_batch, self.table)
