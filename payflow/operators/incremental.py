@@ -57,12 +57,12 @@ def merge_winners(state: DataFrame | None, winners: DataFrame, table: str) -> Da
     return untouched.unionByName(merged)
 
 
-def merge_batch(store: PartitionedVersions, raw_batch: DataFrame, table: str) -> int:
+def merge_batch(store: PartitionedVersions, raw_batch: DataFrame, table: str) -> list[str]:
     """Merge one raw batch into the stored state, rewriting only the partitions it touches.
 
     Touched partitions are those of the batch's winners and those holding a
     stored winner of a key in the batch; their list (dates, so small) is the
-    only thing collected. Returns the version written.
+    only thing collected. Returns the touched partitions.
     """
     key = DEDUP_KEY[table]
     part = state_partition(table)
@@ -71,13 +71,15 @@ def merge_batch(store: PartitionedVersions, raw_batch: DataFrame, table: str) ->
     batch_parts = winners.select(part.alias(STATE_PART))
     if state is None:
         touched = sorted(r[0] for r in batch_parts.distinct().collect())
-        return store.write(_by_partition(winners.withColumn(STATE_PART, part), key), touched)
+        store.write(_by_partition(winners.withColumn(STATE_PART, part), key), touched)
+        return touched
     keys = winners.select(F.col(key).alias("__k")).distinct()
     hits = state.join(keys, state[key].eqNullSafe(keys["__k"]), "left_semi").select(part.alias(STATE_PART))
     touched = sorted(r[0] for r in hits.unionByName(batch_parts).distinct().collect())
     current = store.read(touched)
     merged = deduplicate(current.unionByName(winners), table)
-    return store.write(_by_partition(merged.withColumn(STATE_PART, part), key), touched)
+    store.write(_by_partition(merged.withColumn(STATE_PART, part), key), touched)
+    return touched
 
 
 def _by_partition(df: DataFrame, key: str) -> DataFrame:

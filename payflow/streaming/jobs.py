@@ -29,7 +29,7 @@ from payflow.plans.insights import is_failed, volume_or_zero
 from payflow.operators.sessions import session_summary
 from payflow.schemas import CLIENTS, EVENTS, RETRIES
 from payflow.sources.raw import raw_table_path, read_raw
-from payflow.sources.tables import BatchSink, run_id, workspace_dir
+from payflow.sources.tables import BatchSink, PartitionedVersions, run_id, workspace_dir
 from payflow.streaming.upsert import CleanState, Published, run_until_caught_up
 
 ENRICHED_COLUMNS = [
@@ -53,9 +53,9 @@ def _stream_into(
     spark: SparkSession, raw_path: str, state: CleanState, base: str, refresh=None, max_files: int | None = None
 ) -> None:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch)
+        touched = state.merge(batch)
         if refresh is not None:
-            refresh()
+            refresh(touched)
 
     checkpoint = os.path.join(base, f"checkpoint_{state.table}")
     run_until_caught_up(spark, raw_path, state.table, checkpoint, on_batch, max_files)
@@ -97,7 +97,7 @@ def retry_enrichment_stream(
     events, retries = CleanState(spark, base, EVENTS), CleanState(spark, base, RETRIES)
     out = Published(spark, base, "enriched_retries")
 
-    def refresh() -> None:
+    def refresh(touched: list[str]) -> None:
         ev, rt = events.clean(), retries.clean()
         if ev is not None and rt is not None:
             out.publish(enrich_retries(ev, rt))
@@ -146,13 +146,37 @@ def _derived_from_events(spark: SparkSession, raw_dir: str, name: str, derive) -
     base = _run_base(spark, name)
     state = CleanState(spark, base, EVENTS)
     out = Published(spark, base, name)
-    _stream_into(spark, raw_table_path(raw_dir, EVENTS), state, base, lambda: out.publish(derive(state.clean())))
+    _stream_into(spark, raw_table_path(raw_dir, EVENTS), state, base, lambda touched: out.publish(derive(state.clean())))
     return out.read()
 
 
+def failure_alerts_stream(spark: SparkSession, events_path: str, base: str, max_files: int | None = None) -> DataFrame:
+    """Failure alerts kept current per creation date.
+
+    A 15-minute window never crosses midnight and the clean state is stored
+    by creation date, so each batch recomputes the alerts of exactly the
+    dates it touched and replaces those dates of the alert table.
+    """
+    use_utc(spark)
+    state = CleanState(spark, base, EVENTS)
+    alerts = PartitionedVersions(spark, os.path.join(base, "failure_alerts"), "alert_date")
+
+    def refresh(touched: list[str]) -> None:
+        events = state.clean(touched)
+        found = failure_alerts(events).withColumn("alert_date", F.date_format("window_start", "yyyy-MM-dd"))
+        alerts.write(found, touched)
+
+    _stream_into(spark, events_path, state, base, refresh, max_files)
+    out = alerts.read()
+    if out is None:
+        schema = "client_id string, window_start timestamp, window_end timestamp, events bigint, failed_events bigint"
+        return spark.createDataFrame([], schema)
+    return out
+
+
 def streaming_failure_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Alerts for clients with five or more failed payments in a 15-minute window."""
-    return _derived_from_events(spark, raw_dir, "failure_alerts", failure_alerts)
+    return failure_alerts_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "failure_alerts"))
 
 
 def streaming_client_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -169,7 +193,7 @@ def _derived_from_both(spark: SparkSession, raw_dir: str, name: str, derive) ->
     events, retries = CleanState(spark, base, EVENTS), CleanState(spark, base, RETRIES)
     out = Published(spark, base, name)
 
-    def refresh() -> None:
+    def refresh(touched: list[str]) -> None:
         ev, rt = events.clean(), retries.clean()
         if ev is not None and rt is not None:
             out.publish(derive(ev, rt))

@@ -31,11 +31,13 @@ class CleanState:
         self.table = table
         self.store = PartitionedVersions(spark, os.path.join(base, f"state_{table}"), STATE_PART)
 
-    def merge(self, raw_batch: DataFrame) -> None:
-        merge_batch(self.store, raw_batch, self.table)
+    def merge(self, raw_batch: DataFrame) -> list[str]:
+        """Merge a raw batch; returns the state dates it rewrote."""
+        return merge_batch(self.store, raw_batch, self.table)
 
-    def clean(self) -> DataFrame | None:
-        state = self.store.read()
+    def clean(self, dates: list[str] | None = None) -> DataFrame | None:
+        """The clean table, or only its rows stored under `dates`."""
+        state = self.store.read(dates)
         return None if state is None else clean_from_state(state, self.table)
 
 

@@ -93,3 +93,36 @@ def test_late_rows_in_batches(spark, event_files):
     deliver(files, folder, len(files))
     out = jobs.late_rows_stream(spark, folder, os.path.join(root, "state_late"), max_files=1)
     assert_same_rows(out, statement("streaming_late_rows"), data_dir(SCALE))
+
+
+def test_failure_alerts_follow_late_resends(spark):
+    """Made-up raw events: six failures in one window, then a late earlier copy turns one into a success."""
+    import datetime as dt
+
+    cols = (
+        "event_id string, client_id string, type string, amount string, currency string, status string, "
+        "error_code string, origin_country string, destination_country string, created_at string, "
+        "completed_at string, ingested_at timestamp"
+    )
+    t0 = dt.datetime(2025, 1, 1, 10, 0)
+
+    def row(i, status, minute, ingested):
+        created = (t0 + dt.timedelta(minutes=minute)).strftime("%Y-%m-%d %H:%M:%S")
+        return (f"e{i}", "C1", "pay_in", "5.00", "USD", status, None, "CO", "CO", created, None, ingested)
+
+    first = [row(i, "failed", i, t0 + dt.timedelta(hours=1)) for i in range(6)]
+    first += [row(10 + i, "failed", 20 + i, t0 + dt.timedelta(hours=1)) for i in range(4)]
+    late = [row(0, "completed", -1, t0 + dt.timedelta(hours=5))]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "landing")
+    spark.createDataFrame(first, cols).coalesce(1).write.parquet(os.path.join(root, "b1"))
+    spark.createDataFrame(late, cols).coalesce(1).write.parquet(os.path.join(root, "b2"))
+    files = [os.path.join(root, b, f) for b in ("b1", "b2") for f in sorted(os.listdir(os.path.join(root, b))) if f.endswith(".parquet")]
+    base = os.path.join(root, "state")
+    deliver(files, folder, 1)
+    after_first = jobs.failure_alerts_stream(spark, folder, base, max_files=1).collect()
+    assert [(r.window_start, r.events, r.failed_events) for r in after_first] == [(t0, 6, 6)]
+    deliver(files, folder, 2)
+    after_late = jobs.failure_alerts_stream(spark, folder, base, max_files=1).collect()
+    # e0 now comes from its earlier, completed copy at 09:59, outside the window: five failures remain.
+    assert [(r.window_start, r.events, r.failed_events) for r in after_late] == [(t0, 5, 5)]
