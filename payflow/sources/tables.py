@@ -224,6 +224,9 @@ class PartitionedVersions:
         self.spark = spark
         self.base = base.rstrip("/")
         self.part_col = part_col
+        # Versions never change once complete, so what they hold is remembered.
+        self._touched_of: dict[int, list[str]] = {}
+        self._present_of: dict[int, set[str]] = {}
 
     def _numbers(self) -> list[int]:
         out = []
@@ -236,35 +239,37 @@ class PartitionedVersions:
         return f"{self.base}/v={n:08d}"
 
     def _touched(self, n: int) -> list[str] | None:
+        if n in self._touched_of:
+            return self._touched_of[n]
         manifest = f"{self._dir(n)}.parts"
         if not (path_exists(self.spark, f"{self._dir(n)}/_SUCCESS") and path_exists(self.spark, manifest)):
             return None
-        return [line for line in read_text_file(self.spark, manifest).splitlines() if line]
+        parts = [line for line in read_text_file(self.spark, manifest).splitlines() if line]
+        prefix = f"{self.part_col}="
+        present = {d[len(prefix):] for d in list_subdirs(self.spark, self._dir(n)) if d.startswith(prefix)}
+        self._touched_of[n], self._present_of[n] = parts, present
+        return parts
 
     def current(self) -> dict[str, int]:
         """For each partition value, the version that holds it now."""
         owner: dict[str, int] = {}
         for n in self._numbers():
-            parts = self._touched(n)
-            for p in parts or []:
+            for p in self._touched(n) or []:
                 owner[p] = n
         return owner
 
     def read(self, parts: list[str] | None = None) -> DataFrame | None:
         """The current rows (without `part_col`), optionally of some partitions only."""
         owner = self.current()
-        if not owner:
+        live = {p: n for p, n in owner.items() if p in self._present_of.get(n, set())}
+        if not live:
             return None
-        wanted = owner if parts is None else {p: owner[p] for p in parts if p in owner}
-        leaves = [f"{self._dir(n)}/{self.part_col}={p}" for p, n in sorted(owner.items())]
-        leaves = [leaf for leaf in leaves if path_exists(self.spark, leaf)]
-        if not leaves:
-            return None
-        schema = self.spark.read.parquet(leaves[0]).schema
-        paths = [f"{self._dir(n)}/{self.part_col}={p}" for p, n in sorted(wanted.items())]
-        paths = [path for path in paths if path_exists(self.spark, path)]
-        if not paths:
+        first = min(live.items())
+        schema = self.spark.read.parquet(f"{self._dir(first[1])}/{self.part_col}={first[0]}").schema
+        wanted = live if parts is None else {p: live[p] for p in parts if p in live}
+        if not wanted:
             return self.spark.createDataFrame([], schema)
+        paths = [f"{self._dir(n)}/{self.part_col}={p}" for p, n in sorted(wanted.items())]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, df: DataFrame, touched: list[str]) -> int:

@@ -203,9 +203,51 @@ def _derived_from_both(spark: SparkSession, raw_dir: str, name: str, derive) ->
     return out.read()
 
 
+def event_time_series_stream(
+    spark: SparkSession, events_path: str, retries_path: str, base: str, max_files: int | None = None
+) -> DataFrame:
+    """The hourly report kept current per UTC date.
+
+    An hour's row needs that date's events, that date's retries (by retry
+    time) and, for its events, whether any retry refers to them. Events and
+    retries are stored by date, so a batch of events recomputes the dates it
+    touched, and a batch of retries recomputes its retry dates plus the
+    creation dates of the events its touched retry dates refer to.
+    """
+    use_utc(spark)
+    events, retries = CleanState(spark, base, EVENTS), CleanState(spark, base, RETRIES)
+    series = PartitionedVersions(spark, os.path.join(base, "event_time_series"), "series_date")
+
+    def recompute(dates: list[str]) -> None:
+        if not dates:
+            return
+        ev, rt = events.clean_or_empty(dates), retries.clean_or_empty()
+        day = F.date_format("timestamp", "yyyy-MM-dd")
+        rows = rep.event_time_series(ev, rt).withColumn("series_date", day)
+        series.write(rows.filter(F.col("series_date").isin(dates)), dates)
+
+    def after_events(touched: list[str]) -> None:
+        recompute(touched)
+
+    def after_retries(touched: list[str]) -> None:
+        ev, rt = events.clean_or_empty(), retries.clean_or_empty(touched)
+        referenced = ev.join(
+            rt.select(F.col("original_event_id").alias("event_id")).distinct(), "event_id", "left_semi"
+        ).select(F.date_format("created_at", "yyyy-MM-dd").alias("d"))
+        dates = sorted(set(touched) | {r.d for r in referenced.distinct().collect()})
+        recompute(dates)
+
+    _stream_into(spark, events_path, events, base, after_events, max_files)
+    _stream_into(spark, retries_path, retries, base, after_retries, max_files)
+    out = series.read()
+    return out if out is not None else rep.event_time_series(events.clean_or_empty(), retries.clean_or_empty())
+
+
 def streaming_event_time_series(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The hourly report maintained from the event and retry streams."""
-    return _derived_from_both(spark, raw_dir, "event_time_series", rep.event_time_series)
+    return event_time_series_stream(
+        spark, raw_table_path(raw_dir, EVENTS), raw_table_path(raw_dir, RETRIES), _run_base(spark, "event_time_series")
+    )
 
 
 def streaming_client_summary(spark: SparkSession, raw_dir: str) -> DataFrame:

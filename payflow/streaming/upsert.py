@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
+from payflow.schemas import CLEAN_SCHEMAS
 from payflow.sources.tables import PartitionedVersions, VersionedTable
 from payflow.streaming.source import raw_stream
 
@@ -36,10 +37,15 @@ class CleanState:
         return merge_batch(self.store, raw_batch, self.table)
 
     def clean(self, dates: list[str] | None = None) -> DataFrame | None:
-        """The clean table, or only its rows stored under `dates`."""
+        """The clean table, or only its rows stored under `dates`; None before any batch."""
         state = self.store.read(dates)
         return None if state is None else clean_from_state(state, self.table)
 
+    def clean_or_empty(self, dates: list[str] | None = None) -> DataFrame:
+        """Like `clean`, but an empty clean table before any batch."""
+        out = self.clean(dates)
+        return out if out is not None else self.spark.createDataFrame([], CLEAN_SCHEMAS[self.table])
+
 
 def run_until_caught_up(
     spark: SparkSession,
