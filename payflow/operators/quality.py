@@ -105,12 +105,18 @@ FALLBACKS = {
 }
 
 
-def fallbacks(stages: CleanStages) -> DataFrame:
-    """Clean values equal to their fallback; events are totalled before the key filter."""
+def fallbacks(stages: CleanStages, clean: DataFrame | None = None) -> DataFrame:
+    """Clean values equal to their fallback; events are totalled before the key filter.
+
+    `clean` may be a stored copy of the stage's clean table. The events total
+    (rows after deduplication) is the number of raw key groups, which a plain
+    aggregation over the raw rows gives without the deduplication window.
+    """
+    clean = clean if clean is not None else stages.clean
     affected = {c: F.count_if(F.col(c) == v) for c, v in FALLBACKS[stages.table].items()}
-    out = counters(stages.clean, stages.table, "fallback", affected)
+    out = counters(clean, stages.table, "fallback", affected)
     if stages.table == EVENTS:
-        total = stages.deduped.agg(F.count(F.lit(1))).scalar()
+        total = stages.raw.agg(key_groups(stages.raw, DEDUP_KEY[EVENTS])).scalar()
         out = out.withColumn("total_rows", total)
     return out.select(*AUDIT_COLUMNS)
 

@@ -16,7 +16,7 @@ from payflow.operators.cleaning import ts, tie_columns
 from payflow.operators.dedup import copy_order
 from payflow.operators.ranking import rank_within
 from payflow.plans.common import clean_layer
-from payflow.schemas import EVENT_STATUSES, EVENTS, RAW_EVENT_COLUMNS, RETRIES
+from payflow.schemas import CLIENTS, EVENT_STATUSES, EVENTS, RAW_EVENT_COLUMNS, RETRIES
 from payflow.sources.raw import raw_table_path, read_any
 from payflow.sources.tables import workspace_dir, write_table
 
@@ -41,7 +41,8 @@ def audit_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
 def audit_fallbacks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean values replaced by a fallback, per normalised column."""
     layer = clean_layer(spark, raw_dir)
-    return q.union_all([q.fallbacks(s) for s in layer.stages().values()])
+    clean = dict(zip(layer.stages(), layer.tables()))
+    return q.union_all([q.fallbacks(s, clean[t]) for t, s in layer.stages().items()])
 
 
 def audit_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,10 +55,10 @@ def profile_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows, column count and column names of each table, raw and clean."""
     layer = clean_layer(spark, raw_dir)
     frames = []
-    for table, stages in layer.stages().items():
+    for table, clean in zip((CLIENTS, EVENTS, RETRIES), layer.tables()):
         as_stored = read_any(spark, raw_table_path(raw_dir, table))
         frames.append(q.table_profile(as_stored, "raw", table))
-        frames.append(q.table_profile(stages.clean, "clean", table))
+        frames.append(q.table_profile(clean, "clean", table))
     return q.union_all(frames)
 
 
