@@ -202,3 +202,14 @@ def test_heavy_hitters(spark, base, layer):
             assert c not in got
     for c, v in got.items():
         assert abs(v - exact[c]) <= 0.001 * n
+
+
+def test_delay_percentiles_within_rank_error(spark, base, layer):
+    ev = layer.events.clean.filter(F.col("completed_at").isNotNull())
+    delays = {}
+    for r in ev.select("type", ((F.unix_micros("completed_at") - F.unix_micros("created_at")) / 3.6e9).alias("d")).collect():
+        delays.setdefault(r.type, []).append(r.d)
+    for r in sketches.approx_delay_percentiles_by_type(spark, base).collect():
+        assert r.events_with_delay == len(delays[r.type])
+        assert rank_ok(delays[r.type], 0.5, r.p50_delay_hours)
+        assert rank_ok(delays[r.type], 0.95, r.p95_delay_hours)
