@@ -13,6 +13,8 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
@@ -259,18 +261,33 @@ class PartitionedVersions:
         return owner
 
     def read(self, parts: list[str] | None = None) -> DataFrame | None:
-        """The current rows (without `part_col`), optionally of some partitions only."""
+        """The current rows (without `part_col`), optionally of some partitions only.
+
+        Partitions are read per version from the version's root with a
+        filter on the partition column, so Spark prunes the partition folders
+        itself instead of being handed one path per partition.
+        """
         owner = self.current()
         live = {p: n for p, n in owner.items() if p in self._present_of.get(n, set())}
         if not live:
             return None
-        first = min(live.items())
-        schema = self.spark.read.parquet(f"{self._dir(first[1])}/{self.part_col}={first[0]}").schema
+        first_part, first_n = min(live.items())
+        data_schema = self.spark.read.parquet(f"{self._dir(first_n)}/{self.part_col}={first_part}").schema
         wanted = live if parts is None else {p: live[p] for p in parts if p in live}
         if not wanted:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self._dir(n)}/{self.part_col}={p}" for p, n in sorted(wanted.items())]
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], data_schema)
+        by_version: dict[int, list[str]] = {}
+        for p, n in wanted.items():
+            by_version.setdefault(n, []).append(p)
+        schema = StructType(list(data_schema.fields) + [StructField(self.part_col, StringType(), True)])
+        frames = [
+            self.spark.read.schema(schema).parquet(self._dir(n)).filter(F.col(self.part_col).isin(sorted(ps)))
+            for n, ps in sorted(by_version.items())
+        ]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.drop(self.part_col)
 
     def write(self, df: DataFrame, touched: list[str]) -> int:
         """Write `df` (with `part_col`) as the next version replacing `touched` partitions."""
