@@ -92,19 +92,39 @@ def enrich_retries(events: DataFrame, retries: DataFrame) -> DataFrame:
 def retry_enrichment_stream(
     spark: SparkSession, events_path: str, retries_path: str, base: str, max_files: int | None = None
 ) -> DataFrame:
-    """Join each clean retry to its clean event as both streams arrive."""
+    """Join each clean retry to its clean event as both streams arrive.
+
+    The enriched table is stored by retry date. A batch of retries re-joins
+    the retry dates it touched; a batch of events re-joins the retry dates
+    holding retries of the events on the dates it touched. Either side may
+    arrive first or late: a retry whose event is not there yet simply has no
+    row until the event arrives.
+    """
     use_utc(spark)
     events, retries = CleanState(spark, base, EVENTS), CleanState(spark, base, RETRIES)
-    out = Published(spark, base, "enriched_retries")
+    out = PartitionedVersions(spark, os.path.join(base, "enriched_retries"), "retry_date")
 
-    def refresh(touched: list[str]) -> None:
-        ev, rt = events.clean(), retries.clean()
-        if ev is not None and rt is not None:
-            out.publish(enrich_retries(ev, rt))
+    def rejoin(dates: list[str]) -> None:
+        if not dates:
+            return
+        rows = enrich_retries(events.clean_or_empty(), retries.clean_or_empty(dates))
+        out.write(rows.withColumn("retry_date", F.date_format("retry_time", "yyyy-MM-dd")), dates)
 
-    _stream_into(spark, events_path, events, base, refresh, max_files)
-    _stream_into(spark, retries_path, retries, base, refresh, max_files)
-    return out.read()
+    def after_events(touched: list[str]) -> None:
+        # Stored winners, valid or not: an event that became invalid must drop its retries' rows.
+        stored = events.store.read(touched)
+        if stored is None:
+            return
+        changed = stored.select(F.col("event_id").alias("original_event_id"))
+        affected = retries.clean_or_empty().join(changed, "original_event_id", "left_semi")
+        rejoin(sorted({r.d for r in affected.select(F.date_format("retry_time", "yyyy-MM-dd").alias("d")).distinct().collect()}))
+
+    _stream_into(spark, events_path, events, base, after_events, max_files)
+    _stream_into(spark, retries_path, retries, base, rejoin, max_files)
+    result = out.read()
+    if result is None:
+        return enrich_retries(events.clean_or_empty(), retries.clean_or_empty())
+    return result.select(*ENRICHED_COLUMNS)
 
 
 def streaming_retry_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -230,10 +250,15 @@ def event_time_series_stream(
         recompute(touched)
 
     def after_retries(touched: list[str]) -> None:
-        ev, rt = events.clean_or_empty(), retries.clean_or_empty(touched)
-        referenced = ev.join(
-            rt.select(F.col("original_event_id").alias("event_id")).distinct(), "event_id", "left_semi"
-        ).select(F.date_format("created_at", "yyyy-MM-dd").alias("d"))
+        # Stored winners, valid or not: a retry that became invalid changes its event's hour too.
+        stored = retries.store.read(touched)
+        if stored is None:
+            recompute(touched)
+            return
+        refs = stored.select(F.col("original_event_id").alias("event_id")).distinct()
+        referenced = events.clean_or_empty().join(refs, "event_id", "left_semi").select(
+            F.date_format("created_at", "yyyy-MM-dd").alias("d")
+        )
         dates = sorted(set(touched) | {r.d for r in referenced.distinct().collect()})
         recompute(dates)
 
