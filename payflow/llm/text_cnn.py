@@ -52,12 +52,22 @@ def padded(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return flat, starts
 
 
-def fit(sequences: list[np.ndarray], labels: np.ndarray, symbols: int, widths: tuple[int, ...], size: int = 8, filters: int = 16,
-        epochs: int = 6, batch: int = 32, rate: float = 0.01, seed: int = 7) -> TextCNN:
-    """Train with Adam on log loss; both classes weigh the same. Without examples of both, scores are constant."""
+def fit(sequences: list[np.ndarray], labels: np.ndarray, symbols: int, widths: tuple[int, ...], size: int = 16, filters: int = 16,
+        epochs: int = 6, least_steps: int = 300, least_seen: int = 3, hidden: float = 0.5, decay: float = 0.3, batch: int = 32, rate: float = 0.01, seed: int = 7) -> TextCNN:
+    """Train with Adam on log loss; both classes weigh the same. Without examples of both, scores are constant.
+
+    Few examples are shown more often, for `least_steps` batches in all. A symbol that fewer than
+    `least_seen` sequences hold counts as padding, so that no example is learned by its rare words; for the
+    same end, each time a share `hidden` of the symbols is hidden, and weights shrink by `decay`.
+    """
     random = np.random.default_rng(seed)
     model = TextCNN(random.normal(0, 0.3, (symbols, size)), {w: random.normal(0, (w * size) ** -0.5, (w, size, filters)) for w in widths},
                     np.append(random.normal(0, 0.1, len(widths) * filters), 0.0))
+    seen = np.zeros(symbols, np.int64)
+    for sequence in sequences:
+        seen[np.unique(sequence)] += 1
+    rare = seen < least_seen
+    sequences = [np.where(rare[s], 0, s) for s in sequences]
     positive = int(labels.sum())
     if not 0 < positive < len(labels):
         model.dense[:] = 0
@@ -66,15 +76,19 @@ def fit(sequences: list[np.ndarray], labels: np.ndarray, symbols: int, widths: t
     weight = np.where(labels == 1, 0.5 / positive, 0.5 / (len(labels) - positive)) * len(labels)
     parameters = [model.embedding, *model.filters.values(), model.dense]
     first, second = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
-    step = 0
+    step, batches = 0, max(1, len(labels) // batch)
+    epochs = max(epochs, -(-least_steps // batches))
     for epoch in range(epochs):
-        for chosen in np.array_split(random.permutation(len(labels)), max(1, len(labels) // batch)):
+        for chosen in np.array_split(random.permutation(len(labels)), batches):
             step += 1
-            gradients = _gradients(model, [sequences[i] for i in chosen], labels[chosen], weight[chosen])
+            shown = [np.where(random.random(len(sequences[i])) < hidden, 0, sequences[i]) for i in chosen]
+            gradients = _gradients(model, shown, labels[chosen], weight[chosen])
             for p, g, m, v in zip(parameters, gradients, first, second):
+                p *= 1 - rate * decay
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= rate * (1 - epoch / epochs) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+    model.embedding[rare] = model.embedding[0]
     return model
 
 

@@ -1,4 +1,4 @@
-"""Toxicity scores from a convolutional text classifier over hashed words, calibrated by language."""
+"""Toxicity scores from a convolutional text classifier over hashed word stems, calibrated by language."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.llm import text_cnn
-from payflow.llm.common import ALPHANUMERIC, passes, utf8, word_hashes
+from payflow.llm.common import ALPHANUMERIC, passes, span_hashes, utf8, word_spans
 
 #: Frequent function words; the text itself shows its language, without any language column.
 FUNCTION_WORDS = {
@@ -19,18 +19,24 @@ FUNCTION_WORDS = {
     "fr": "le la les des et est une dans pour que qui pas sur au du ce par",
     "es": "el los las y del por una para con es se lo como más su al",
 }
-SYMBOL_BITS = 15
+SYMBOL_BITS = 16
+#: Bytes of a word that count, so that inflected forms and compounds share an embedding.
+STEM = 5
 
 
-def _symbols(hashes: np.ndarray) -> np.ndarray:
-    """Hashed word numbers from 1; 0 is padding."""
-    return (hashes >> np.uint64(64 - SYMBOL_BITS)).astype(np.int64) + 1
+def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed word stems, numbered from 1 as 0 is padding, and the offsets of the texts' words."""
+    starts, ends = word_spans(data, offsets, ALPHANUMERIC)
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    hashes = span_hashes(data, starts, np.minimum(ends, starts + STEM))
+    return (hashes >> np.uint64(64 - SYMBOL_BITS)).astype(np.int64) + 1, np.searchsorted(starts, offsets)
 
 
 def _language_table() -> np.ndarray:
     table = np.zeros(2**SYMBOL_BITS + 1, np.int8)
     for i, words in enumerate(FUNCTION_WORDS.values(), 1):
-        table[_symbols(word_hashes(*utf8(pa.array([words])), ALPHANUMERIC)[0])] = i
+        table[_symbols(*utf8(pa.array([words])))[0]] = i
     return table
 
 
@@ -57,15 +63,14 @@ class ToxicityModel:
         data, offsets = utf8(texts)
         out = np.empty(len(texts))
         for i, j in passes(offsets):
-            hashes, words = word_hashes(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], ALPHANUMERIC)
-            symbols = _symbols(hashes)
+            symbols, words = _symbols(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
             scale = self.scales[_languages(symbols, words, self.languages)]
             logits = self.network.logits(symbols, words, self.tables)
             out[i:j] = 1 / (1 + np.exp(-np.clip(scale[:, 0] * logits + scale[:, 1], -50, 50)))
         return out
 
 
-def train(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 5000, max_chars: int = 20_000) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic) and the texts of `documents` (doc_id, text).
 
     The driver receives a bounded sample: at most `max_rows` labelled documents of up to `max_chars`
@@ -79,11 +84,10 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_cha
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     sample = texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
     labels_ = sample["toxic"].to_numpy(np.int64)
-    hashes, words = word_hashes(*utf8(pa.array(sample["text"], pa.string())), ALPHANUMERIC)
-    symbols = _symbols(hashes)
+    symbols, words = _symbols(*utf8(pa.array(sample["text"], pa.string())))
     sequences = np.split(symbols, words[1:-1]) if len(sample) else []
     held = np.arange(len(sample)) % 5 == 0
-    network = text_cnn.fit([s for s, h in zip(sequences, held) if not h], labels_[~held], 2**SYMBOL_BITS + 1, (1, 2, 3))
+    network = text_cnn.fit([s for s, h in zip(sequences, held) if not h], labels_[~held], 2**SYMBOL_BITS + 1, (1, 2, 3), epochs=8)
     scales = np.tile([1.0, 0.0], (len(FUNCTION_WORDS) + 1, 1))
     if 0 < labels_[held].sum() < held.sum():
         logits = network.logits(symbols, words, network.tables())
