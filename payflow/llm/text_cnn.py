@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from payflow.llm.common import passes
+
 
 @dataclass
 class TextCNN:
@@ -22,7 +24,12 @@ class TextCNN:
         return {w: np.ascontiguousarray(np.einsum("vd,wdf->wvf", self.embedding, f), np.float32) for w, f in self.filters.items()}
 
     def logits(self, symbols: np.ndarray, offsets: np.ndarray, tables: dict[int, np.ndarray]) -> np.ndarray:
-        return np.hstack([*self._pooled(symbols, offsets, tables)[0], np.ones((len(offsets) - 1, 1))]) @ self.dense
+        """Scores before calibration, worked out for a bounded number of symbols at a time."""
+        out = [np.zeros(0)]
+        for i, j in passes(offsets, 300_000):
+            pooled, _, _ = self._pooled(symbols[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], tables)
+            out.append(np.hstack([*pooled, np.ones((j - i, 1))]) @ self.dense)
+        return np.concatenate(out)
 
     def _pooled(self, symbols: np.ndarray, offsets: np.ndarray, tables: dict[int, np.ndarray], where: bool = False):
         flat, starts = padded(symbols, offsets, max(self.filters))
