@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +20,46 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACE = "sequence_id long, offset long"
 
 
+#: How byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_ranks(vocabulary: dict[str, int], added: set[str]) -> dict[bytes, int]:
+    """Token numbers by bytes. The vocabulary writes each byte as a printable character: those that have
+    none of their own get the characters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+
+
 class Encoder:
-    """Token ids of whole texts, as little-endian 32-bit numbers.
+    """Token ids of whole texts by a byte-level BPE tokenizer file, as little-endian 32-bit numbers.
 
-    Byte-level tokenizers never join what stands before a blank with the blank, so a text is the sum of
-    its blank-separated words, and each distinct word is encoded once. Texts with blanks in a row, or a
-    blank beside other white space, are encoded whole.
+    Such tokenizers never join what stands before a blank with the blank, so a text is the sum of its
+    blank-separated words, and each distinct word is encoded once, from the file's own vocabulary. Texts
+    with blanks in a row, a blank beside other white space, or special tokens are encoded whole by the
+    tokenizer itself.
     """
 
     def __init__(self, path: str, cached_words: int = 500_000) -> None:
         self.tokenizer, self.words, self.most = Tokenizer.from_file(path), {}, cached_words
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = _byte_ranks(self.tokenizer.get_vocab(with_added_tokens=False), self.special)
+        self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        words = [first, *(" " + w for w in rest)]
-        if any(w[-1:].isspace() for w in words[:-1]) or (rest and not first):
-            return self._encode([text])[0]
+        words = [first, *[" " + w for w in rest]]
+        if any([w[-1:].isspace() for w in words[:-1]]) or (rest and not first) or any(t in text for t in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.words) > self.most:
             self.words.clear()
-        missing = [w for w in set(words) if w not in self.words]
-        self.words.update(zip(missing, self._encode(missing)))
-        return b"".join([self.words[w] for w in words])
+        known = self.words
+        for word in words:
+            if word not in known:
+                known[word] = np.array(self.merge(word), "<u4").tobytes()
+        return b"".join([known[w] for w in words])
 
 
 def pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
