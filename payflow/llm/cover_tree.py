@@ -35,13 +35,7 @@ class CoverTree:
             groups, counts = [], []
             for own in members:
                 before = len(groups)
-                while len(own) > 1:
-                    near = np.linalg.norm(points[own] - points[own[0]], axis=1) <= radius
-                    near[0] = True
-                    groups.append(own[near])
-                    own = own[~near]
-                if len(own):
-                    groups.append(own)
+                groups += _cover(points, own, radius) if len(own) > 1 else [own]
                 counts.append(len(groups) - before)
             members = groups
             self._level(np.array([g[0] for g in groups]), counts)
@@ -54,6 +48,28 @@ class CoverTree:
         self.first.append(np.cumsum([0, *children]))
 
 
+def _cover(points: np.ndarray, own: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Deal points to nodes that lie within `radius` of them, each node's own point first.
+
+    The next points in line are compared with all others at once; those that no node among them covers
+    become nodes.
+    """
+    groups, left = [], points[own]
+    while len(own):
+        some = min(64, len(own))
+        near = left @ left[:some].T >= 1 - radius**2 / 2
+        near[np.arange(some), np.arange(some)] = True
+        nodes = np.zeros(some, bool)
+        for k in range(some):
+            nodes[k] = not (near[k, :k] & nodes[:k]).any()
+        near &= nodes
+        covered, node = near.any(axis=1), near.argmax(axis=1)
+        order = np.argsort(node[covered], kind="stable")
+        groups += np.split(own[covered][order], np.flatnonzero(np.diff(node[covered][order])) + 1)
+        own, left = own[~covered], left[~covered]
+    return groups
+
+
 def _children(tree: CoverTree, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The children of the given nodes one level below, or the nodes themselves on the last level; how many each has."""
     if level >= len(tree.first):
@@ -88,7 +104,7 @@ def close_pairs(x: CoverTree, y: CoverTree, cosine: float) -> Iterator[tuple[np.
             if same:
                 near &= np.arange(k, k + len(near))[:, None] <= np.arange(len(right))[None]
             kept += int(near.sum())
-            if level < depth and kept > 20 * CHUNK:
+            if level < depth and kept > 2 * CHUNK:
                 break
             found.append(np.nonzero(near))
             found[-1] = (found[-1][0] + k, found[-1][1])
