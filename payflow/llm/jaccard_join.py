@@ -128,8 +128,15 @@ def _may_match(percent: int) -> Column:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, each compared once."""
+def _similar(pairs: DataFrame, texts: DataFrame, survey: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, each compared once.
+
+    One document of each set in a pair is read again, so that only these sets are exchanged.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _sets(batches, n):
+            yield pa.RecordBatch.from_arrays([_digests(sets), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -141,6 +148,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * common >= percent * (len(both) - common))
         return pa.array(out, pa.bool_())
 
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    readers = stored(survey.where("id is not null").groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node").select("id"), "set-readers")
+    sets = stored(texts.where(maybe_in(F.col("id"), readers)).mapInArrow(build, "node long, shingles binary"), "shingle-sets")
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
     with_both = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
     return with_both.where(similar("set_a", "set_b")).select("a", "b")
@@ -166,22 +176,11 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85, id_col:
     common = stored(rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle"), "common-shingles")
     postings = stored(rows.where(maybe_in(F.col("shingle"), common)).distinct().join(common, "shingle"), "postings")
 
-    nodes = postings.select("node").distinct()
-    wanted = survey.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = stored(wanted.where("id is not null"), "candidates")
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches, n):
-            yield pa.RecordBatch.from_arrays([_digests(sets), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
-
-    candidates = texts.where(maybe_in(F.col("id"), wanted.select("id"))).join(wanted.select("id"), "id", "left_semi")
-    sets = stored(candidates.mapInArrow(build, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
-
     partner = postings.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "place"), F.xxhash64("node", "shingle")).alias("y"))
     met = postings.alias("x").join(partner.select("shingle", "y.*").alias("y"), "shingle").where(_may_match(percent) & (F.col("x.node") != F.col("y.node")))
     ordered = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
     first = stored(met.select(*ordered).distinct(), "first-pairs")
-    links = stored(_similar(first, sets, percent), "first-links")
+    links = stored(_similar(first, texts, survey, n, percent), "first-links")
 
     def grouped(df: DataFrame, links: DataFrame) -> DataFrame:
         groups = components(links).select(F.col("id").alias("node"), F.col("component_id").alias("linked"))
@@ -194,7 +193,8 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85, id_col:
     outside = placed.join(open_, "shingle").where("group != largest")
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
     rest = outside.alias("x").join(placed.alias("y"), "shingle").where(apart & _may_match(percent)).select(*ordered).distinct()
-    more = _similar(rest.join(first, ["a", "b"], "left_anti"), sets, percent)
+    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
+    more = _similar(rest, texts, survey, n, percent)
 
     named = stored(grouped(survey, stored(links.union(more), "links")), "named")
     names = named.where("n > 0").groupBy("group").agg(F.min("id").alias("component_id"))
