@@ -110,7 +110,10 @@ def close_pairs(x: CoverTree, y: CoverTree, cosine: float) -> Iterator[tuple[np.
             found[-1] = (found[-1][0] + k, found[-1][1])
         else:
             pairs = tuple(np.concatenate(p) for p in zip(*found))
-            break
+            below = _children(x, level, pairs[0])[1] * _children(y, level, pairs[1])[1]
+            if level == depth or below.sum() <= 5 * CHUNK:
+                break
+            pairs = None
         level += 1
 
     waiting = [(level, *pairs)]
