@@ -44,7 +44,8 @@ def assign_sessions(
     is_start = prev.isNull() | ((t_us - F.unix_micros(prev)) > gap_us)
     flagged = linked.withColumn("__start", F.when(is_start, F.col(time_col)))
 
-    upto = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # by value, so that all events of one time see the session that one of them starts
+    upto = in_piece.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = flagged.withColumn("__start_in_piece", F.max("__start").over(upto))
     starts = flagged.groupBy(key, "__slice").agg(F.max("__start").alias("__piece_start"))
     earlier = Window.partitionBy(key).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)

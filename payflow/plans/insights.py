@@ -8,6 +8,8 @@ map-side group limit (top k).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -547,8 +549,8 @@ def anomalous_clients(spark: SparkSession, raw_dir: str, z: float = 2.0) -> Data
     )
 
 
-def robust_anomalous_clients(spark: SparkSession, raw_dir: str, z: float = 2.0, max_rounds: int = 1000) -> DataFrame:
-    """Remove fail-rate outliers round by round until none remain.
+def robust_anomalous_clients(spark: SparkSession, raw_dir: str, z: float = 2.0) -> DataFrame:
+    """Remove fail-rate outliers round by round until none remain or fewer than two clients do.
 
     Each round is one distributed pass over the active-client rates; only the
     round's mean, deviation and count (three numbers) reach the driver. The
@@ -556,7 +558,7 @@ def robust_anomalous_clients(spark: SparkSession, raw_dir: str, z: float = 2.0,
     """
     remaining = _active_fail_rates(spark, raw_dir).checkpoint()
     removed: list[DataFrame] = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         stats = remaining.agg(
             F.count(F.lit(1)).alias("n"), F.avg("fail_rate").alias("m"), F.stddev_samp("fail_rate").alias("s")
         ).first()

@@ -192,20 +192,21 @@ class BatchSink:
 
 
 def content_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short hash of the size, file count and modification time of each path.
+    """A short hash of the path, size and modification time of every file below the paths.
 
-    Changes whenever files are added, replaced or removed, so a table derived
-    from the paths can be reused exactly while they stay the same.
+    Changes whenever a file is added, replaced or removed, at any depth, so a table derived from the
+    paths can be reused exactly while they stay the same.
     """
     import hashlib
 
     parts = []
     for p in paths:
         hpath, fs = _fs(spark, p)
-        summary = fs.getContentSummary(hpath)
-        mtime = fs.getFileStatus(hpath).getModificationTime()
-        parts.append(f"{hpath.toUri()}|{summary.getLength()}|{summary.getFileCount()}|{mtime}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            file = files.next()
+            parts.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 class PartitionedVersions:
