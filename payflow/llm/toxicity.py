@@ -24,6 +24,16 @@ SYMBOL_BITS = 16
 STEM = 5
 
 
+def _sequences(texts: pa.Array) -> list[np.ndarray]:
+    """The symbols of each text, worked out for a bounded amount of text at a time."""
+    data, offsets = utf8(texts)
+    out = []
+    for i, j in passes(offsets):
+        symbols, words = _symbols(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+        out += np.split(symbols, words[1:-1])
+    return out
+
+
 def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed word stems, numbered from 1 as 0 is padding, and the offsets of the texts' words."""
     starts, ends = word_spans(data, offsets, ALPHANUMERIC)
@@ -84,8 +94,8 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 5000, max_cha
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     sample = texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
     labels_ = sample["toxic"].to_numpy(np.int64)
-    symbols, words = _symbols(*utf8(pa.array(sample["text"], pa.string())))
-    sequences = np.split(symbols, words[1:-1]) if len(sample) else []
+    sequences = _sequences(pa.array(sample["text"], pa.string()))
+    symbols, words = np.concatenate([np.zeros(0, np.int64), *sequences]), np.cumsum([0, *map(len, sequences)])
     held = np.arange(len(sample)) % 5 == 0
     network = text_cnn.fit([s for s, h in zip(sequences, held) if not h], labels_[~held], 2**SYMBOL_BITS + 1, (1, 2, 3), epochs=8)
     scales = np.tile([1.0, 0.0], (len(FUNCTION_WORDS) + 1, 1))
