@@ -128,6 +128,42 @@ def _may_match(percent: int) -> Column:
     )
 
 
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of nodes, smaller first, of joined rows x and y that pass the filters."""
+    return met.where(_may_match(percent)).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _grouped(df: DataFrame, links: DataFrame) -> DataFrame:
+    """`df` with the group that links put each node in; a node without links is its own group."""
+    groups = components(links).select(F.col("id").alias("node"), F.col("component_id").alias("linked"))
+    return df.join(groups, "node", "left").withColumn("group", F.coalesce("linked", "node")).drop("linked")
+
+
+def _open_shingles(placed: DataFrame) -> DataFrame:
+    """Shingles found in several groups: the largest group there, and how many pairs may still be compared."""
+    sizes = placed.groupBy("shingle", "group").count()
+    size = F.struct("count", F.xxhash64("group", "shingle"))
+    both = F.sum("count").cast("double")
+    return sizes.groupBy("shingle").agg(
+        F.max_by("group", size).alias("largest"), (both * (both - F.max("count"))).alias("pairs"), F.count("*").alias("groups")
+    ).where("groups > 1").drop("groups")
+
+
+def _with_partner(placed: DataFrame, open_: DataFrame, links: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each node outside a shingle's largest group with one member of that group.
+
+    The member is drawn anew in each turn, with a chance that grows with its links: a text that many others
+    were made from is close to the most of them.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    rows = placed.join(open_, "shingle")
+    coin = (F.pmod(F.xxhash64("node", "shingle", F.lit(turn)), F.lit(1_000_003)) + 1) / 1_000_004
+    wait = -F.ln(coin) / (1 + F.coalesce("degree", F.lit(0)))
+    members = rows.where("group = largest").join(degrees, "node", "left")
+    partner = members.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "place"), wait).alias("y")).select("shingle", "y.*")
+    return _candidates(rows.where("group != largest").alias("x").join(partner.alias("y"), "shingle"), percent)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, survey: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, each compared once.
 
@@ -165,10 +201,11 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85, id_col:
     Repeated rows stay. Other columns are left out.
 
     Equal sets count as one, so copies are never paired. Sets that share one of their rarest shingles are
-    candidates. First, each is compared with one partner for each shared shingle; then only sets that are
-    still in different groups are compared with each other. Every pair that could still join two groups is
-    checked, so groups are exact, but large groups of near copies don't need all their pairs. Sets are told
-    apart by 64-bit digests.
+    candidates. In turns, each is compared with one member of the largest group that holds the shingle, one
+    with many links if possible, and links join groups. Once few candidates are left in different groups, or
+    turns no longer help, all of those are compared with each other. Every pair that could still join two
+    groups is checked, so groups are exact, but large groups of near copies don't need all their pairs. Sets
+    are told apart by 64-bit digests.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     survey, counts = _survey(texts, n, counter_bits)
@@ -176,27 +213,26 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85, id_col:
     common = stored(rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle"), "common-shingles")
     postings = stored(rows.where(maybe_in(F.col("shingle"), common)).distinct().join(common, "shingle"), "postings")
 
-    partner = postings.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "place"), F.xxhash64("node", "shingle")).alias("y"))
-    met = postings.alias("x").join(partner.select("shingle", "y.*").alias("y"), "shingle").where(_may_match(percent) & (F.col("x.node") != F.col("y.node")))
-    ordered = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
-    first = stored(met.select(*ordered).distinct(), "first-pairs")
-    links = stored(_similar(first, texts, survey, n, percent), "first-links")
-
-    def grouped(df: DataFrame, links: DataFrame) -> DataFrame:
-        groups = components(links).select(F.col("id").alias("node"), F.col("component_id").alias("linked"))
-        return df.join(groups, "node", "left").withColumn("group", F.coalesce("linked", "node")).drop("linked")
+    links = seen = documents.sparkSession.createDataFrame([], "a long, b long")
+    few, before, turn = postings.count(), float("inf"), 0
+    while True:
+        placed = stored(_grouped(postings, links), "grouped-postings")
+        open_ = stored(_open_shingles(placed), "open-shingles")
+        left = open_.agg(F.sum("pairs")).first()[0] or 0
+        if left <= few or left > before / 2:
+            break
+        pairs = stored(_with_partner(placed, open_, links, percent, turn).join(seen, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(stored(_similar(pairs, texts, survey, n, percent), "links"))
+        seen, before, turn = seen.union(pairs), left, turn + 1
 
-    placed = stored(grouped(postings, links), "grouped-postings")
-    sizes = placed.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-    open_ = sizes.where("groups > 1").drop("groups")
     # of two sets in different groups, at least one is outside the shingle's largest group
     outside = placed.join(open_, "shingle").where("group != largest")
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
-    rest = outside.alias("x").join(placed.alias("y"), "shingle").where(apart & _may_match(percent)).select(*ordered).distinct()
-    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
+    rest = _candidates(outside.alias("x").join(placed.alias("y"), "shingle").where(apart), percent)
+    rest = stored(rest.join(seen, ["a", "b"], "left_anti"), "other-pairs")
     more = _similar(rest, texts, survey, n, percent)
 
-    named = stored(grouped(survey, stored(links.union(more), "links")), "named")
+    named = stored(_grouped(survey, stored(links.union(more), "links")), "named")
     names = named.where("n > 0").groupBy("group").agg(F.min("id").alias("component_id"))
     joined = named.join(names, "group", "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
