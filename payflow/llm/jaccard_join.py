@@ -149,14 +149,13 @@ def _open_shingles(placed: DataFrame) -> DataFrame:
     ).where("groups > 1").drop("groups")
 
 
-def _with_partner(placed: DataFrame, open_: DataFrame, links: DataFrame, percent: int, turn: int) -> DataFrame:
+def _with_partner(rows: DataFrame, links: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs of each node outside a shingle's largest group with one member of that group.
 
     The member is drawn anew in each turn, with a chance that grows with its links: a text that many others
     were made from is close to the most of them.
     """
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    rows = placed.join(open_, "shingle")
     coin = (F.pmod(F.xxhash64("node", "shingle", F.lit(turn)), F.lit(1_000_003)) + 1) / 1_000_004
     wait = -F.ln(coin) / (1 + F.coalesce("degree", F.lit(0)))
     members = rows.where("group = largest").join(degrees, "node", "left")
@@ -215,20 +214,22 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85, id_col:
 
     links = seen = documents.sparkSession.createDataFrame([], "a long, b long")
     few, before, turn = postings.count(), float("inf"), 0
+    placed = postings.withColumn("group", F.col("node"))
     while True:
-        placed = stored(_grouped(postings, links), "grouped-postings")
         open_ = stored(_open_shingles(placed), "open-shingles")
+        rows = stored(placed.join(open_.drop("pairs"), "shingle"), "open-postings")
         left = open_.agg(F.sum("pairs")).first()[0] or 0
         if left <= few or left > before / 2:
             break
-        pairs = stored(_with_partner(placed, open_, links, percent, turn).join(seen, ["a", "b"], "left_anti"), "pairs")
+        pairs = stored(_with_partner(rows, links, percent, turn).join(seen, ["a", "b"], "left_anti"), "pairs")
         links = links.union(stored(_similar(pairs, texts, survey, n, percent), "links"))
         seen, before, turn = seen.union(pairs), left, turn + 1
+        placed = stored(_grouped(rows.drop("group", "largest"), links), "grouped-postings")
 
     # of two sets in different groups, at least one is outside the shingle's largest group
-    outside = placed.join(open_, "shingle").where("group != largest")
+    outside, members = rows.where("group != largest"), rows.drop("largest")
     apart = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
-    rest = _candidates(outside.alias("x").join(placed.alias("y"), "shingle").where(apart), percent)
+    rest = _candidates(outside.alias("x").join(members.alias("y"), "shingle").where(apart), percent)
     rest = stored(rest.join(seen, ["a", "b"], "left_anti"), "other-pairs")
     more = _similar(rest, texts, survey, n, percent)
 
