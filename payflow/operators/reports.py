@@ -117,7 +117,8 @@ def client_summary(clients: DataFrame, events: DataFrame, retries: DataFrame) ->
     return report.fillna(0, subset=zero_filled).select(*CLIENT_SUMMARY_COLUMNS)
 
 
-def sort_client_summary(report: DataFrame) -> list[Column]:
+def sort_client_summary() -> list[Column]:
+    """Largest volume first, then by client."""
     return [F.col("total_volume").desc(), F.col("client_id").asc_nulls_last()]
 
 

@@ -17,8 +17,7 @@ from payflow.operators.cleaning import CleanStages, clean_stages
 from payflow.plans.common import clean_layer, use_utc
 from payflow.schemas import CLIENTS, DEDUP_KEY, DEDUP_TIME, EVENT_DATE, EVENTS, RETRIES
 from payflow.sources.raw import raw_table_path, read_raw
-from payflow.sources.tables import read_table, workspace_dir, write_csv, write_table
-
+from payflow.sources.tables import VersionedTable, workspace_dir, write_csv
 
 
 def clean_table_path(base: str, table: str) -> str:
@@ -26,28 +25,31 @@ def clean_table_path(base: str, table: str) -> str:
 
 
 def write_clean_table(spark: SparkSession, clean: DataFrame, table: str, base: str) -> DataFrame:
-    """Replace one clean table below `base` and return it as written.
+    """Publish the next version of one clean table below `base` and return it as written.
+
+    Tables returned earlier stay readable, and a write that fails changes nothing.
 
     Events are partitioned by UTC creation date, so date filters prune files.
     They are range-partitioned on (date, event_id) first: each task then holds
     a contiguous slice of dates and writes a few large files instead of one
     small file per date, and a busy date is still split over several tasks.
     """
-    path = clean_table_path(base, table)
+    store = VersionedTable(spark, clean_table_path(base, table))
     if table == EVENTS:
         dated = clean.withColumn(EVENT_DATE, F.to_date("created_at"))
-        write_table(dated.repartitionByRange(F.col(EVENT_DATE), F.col("event_id")), path, partition_by=[EVENT_DATE])
-        return read_table(spark, path).drop(EVENT_DATE)
-    write_table(clean, path)
-    return read_table(spark, path)
+        store.write_next(dated.repartitionByRange(F.col(EVENT_DATE), F.col("event_id")), [EVENT_DATE])
+    else:
+        store.write_next(clean)
+    return read_clean_table(spark, table, base)
 
 
-def read_clean_table(spark: SparkSession, table: str, base: str) -> DataFrame:
-    df = read_table(spark, clean_table_path(base, table))
-    return df.drop(EVENT_DATE) if table == EVENTS else df
+def read_clean_table(spark: SparkSession, table: str, base: str) -> DataFrame | None:
+    """The current version of a clean table, or None when there is none."""
+    df = VersionedTable(spark, clean_table_path(base, table)).read()
+    return df.drop(EVENT_DATE) if df is not None and table == EVENTS else df
 
 
-def _clean_one(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+def clean_one_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     use_utc(spark)
     raw = read_raw(spark, raw_table_path(raw_dir, table), table)
     return write_clean_table(spark, clean_stages(raw, table).clean, table, workspace_dir(spark))
@@ -55,17 +57,17 @@ def _clean_one(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
 
 def clean_client_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean client accounts and replace the clean clients table."""
-    return _clean_one(spark, raw_dir, CLIENTS)
+    return clean_one_table(spark, raw_dir, CLIENTS)
 
 
 def clean_payment_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean payment events and replace the clean events table (partitioned by date)."""
-    return _clean_one(spark, raw_dir, EVENTS)
+    return clean_one_table(spark, raw_dir, EVENTS)
 
 
 def clean_retry_logs(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean retry logs and replace the clean retries table."""
-    return _clean_one(spark, raw_dir, RETRIES)
+    return clean_one_table(spark, raw_dir, RETRIES)
 
 
 def raw_ingest_validated(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from payflow.operators.cleaning import CleanStages, clean_stages
 from payflow.schemas import CLIENTS, EVENT_DATE, EVENTS, RETRIES
-from payflow.sources.raw import raw_table_path, read_raw
+from payflow.sources.raw import landed_path, raw_table_path, read_raw
 from payflow.sources.tables import VersionedTable, content_fingerprint, workspace_dir
 
 # Set to "false" to always recompute the clean layer from the raw tables.
@@ -98,7 +98,7 @@ def stored_snapshot(layer: CleanLayer) -> tuple[DataFrame, DataFrame, DataFrame]
         root = workspace_dir(spark)
     except RuntimeError:
         return None
-    paths = [raw_table_path(layer.raw_dir, t) for t in (CLIENTS, EVENTS, RETRIES)]
+    paths = [landed_path(spark, raw_table_path(layer.raw_dir, t)) for t in (CLIENTS, EVENTS, RETRIES)]
     snapshot = f"{root}/clean_snapshots/{content_fingerprint(spark, paths)}"
     known = _SNAPSHOTS.get((id(spark), snapshot))
     if known is not None:

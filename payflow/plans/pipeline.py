@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from payflow.operators import reports as rep
 from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
-from payflow.plans.cleaning import EVENT_DATE, build_clean_layer, read_clean_table
+from payflow.plans.cleaning import EVENT_DATE, clean_one_table, clean_table_path, read_clean_table
 from payflow.plans.common import clean_layer, use_utc
 from payflow.operators import quality as q
 from payflow.schemas import CLIENTS, EVENTS, RETRIES
-from payflow.sources.raw import raw_table_path, read_raw
-from payflow.sources.tables import PartitionedVersions, path_exists, run_id, workspace_dir, write_csv, write_table
+from payflow.sources.raw import raw_table_path, read_any, read_raw
+from payflow.sources.tables import PartitionedVersions, run_id, workspace_dir, write_csv, write_table
 
 log = logging.getLogger("payflow")
 
@@ -28,7 +28,7 @@ REPORTS = {
     "client_summary": (
         (CLIENTS, EVENTS, RETRIES),
         lambda t: rep.client_summary(t[CLIENTS], t[EVENTS], t[RETRIES]),
-        lambda: [F.col("total_volume").desc(), F.col("client_id").asc_nulls_last()],
+        rep.sort_client_summary,
     ),
     "event_time_series": (
         (EVENTS, RETRIES),
@@ -43,8 +43,8 @@ def write_report(
 ) -> tuple[bool, int | None]:
     """Build report `name` from `tables`, write it as CSV; (ok, rows), never raising.
 
-    Spark writes the CSV through its commit protocol, so a failed write
-    leaves no partial report behind.
+    Each report is a new version below `out_dir`, so a failed write leaves
+    the previous report as it was.
     """
     if name not in REPORTS:
         log.error("unknown report %s; known: %s", name, sorted(REPORTS))
@@ -56,8 +56,8 @@ def write_report(
         return False, None
     path = os.path.join(out_dir, name)
     try:
-        write_csv(build(tables), path, order())
-        rows = spark.read.option("header", True).csv(path).count()
+        written = write_csv(build(tables), path, order())
+        rows = read_any(spark, written, "csv").count()
     except Exception:
         log.exception("report %s failed", name)
         return False, None
@@ -82,12 +82,10 @@ def load_clean_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFram
     """The clean tables below `clean_dir`; a missing one is None, with a warning."""
     out: dict[str, DataFrame | None] = {}
     for table in (CLIENTS, EVENTS, RETRIES):
-        path = os.path.join(clean_dir, "clean", table)
-        if path_exists(spark, path):
-            out[table] = read_clean_table(spark, table, clean_dir)
-        else:
+        out[table] = read_clean_table(spark, table, clean_dir)
+        if out[table] is None:
+            path = clean_table_path(clean_dir, table)
             log.warning("clean table %s is missing at %s; reports needing it will fail", table, path)
-            out[table] = None
     return out
 
 
@@ -100,7 +98,11 @@ def profile_loaded(tables: dict[str, DataFrame | None]) -> DataFrame | None:
 def materialize_all(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
     """Load the clean layer, profile it and write both reports; one failure does not stop the other."""
     use_utc(spark)
-    tables = load_clean_tables(spark, clean_dir)
+    return write_all_reports(spark, load_clean_tables(spark, clean_dir), out_dir)
+
+
+def write_all_reports(spark: SparkSession, tables: dict[str, DataFrame | None], out_dir: str) -> DataFrame:
+    """Profile the clean tables and write every report that has its tables."""
     profile = profile_loaded(tables)
     if profile is not None:
         for r in profile.collect():
@@ -110,10 +112,18 @@ def materialize_all(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFr
 
 
 def materialize_all_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build the clean layer from the raw tables, then write and account for both reports."""
-    base = workspace_dir(spark)
-    build_clean_layer(spark, raw_dir, base).collect()
-    return materialize_all(spark, base, os.path.join(base, "reports"))
+    """Build the clean layer from the raw tables, then write and account for both reports.
+
+    A table that can't be cleaned only fails the reports that need it.
+    """
+    tables: dict[str, DataFrame | None] = {}
+    for table in (CLIENTS, EVENTS, RETRIES):
+        try:
+            tables[table] = clean_one_table(spark, raw_dir, table)
+        except Exception:
+            log.exception("clean table %s failed", table)
+            tables[table] = None
+    return write_all_reports(spark, tables, os.path.join(workspace_dir(spark), "reports"))
 
 
 DEFAULT_SQL = """

@@ -22,6 +22,7 @@ from payflow.schemas import (
     RAW_TABLE_NAMES,
     RETRIES,
 )
+from payflow.sources.tables import path_exists
 
 
 class MissingColumnsError(ValueError):
@@ -33,12 +34,20 @@ def raw_table_path(base_dir: str, table: str) -> str:
     return os.path.join(base_dir, f"{RAW_TABLE_NAMES[table]}.parquet")
 
 
-def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline_csv: bool = False) -> DataFrame:
+def landed_path(spark: SparkSession, path: str) -> str:
+    """`path`, or the CSV table of the same name where only that has landed."""
+    as_csv = path.removesuffix(".parquet") + ".csv"
+    return as_csv if as_csv != path and not path_exists(spark, path) and path_exists(spark, as_csv) else path
+
+
+def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline_csv: bool = True) -> DataFrame:
     """Open a Parquet or CSV table without reading its rows.
 
-    CSV is read by header with every column as text. Quoted newlines need
-    `multiline_csv=True`, which makes each file a single split.
+    CSV is read by header with every column as text. Quoted values may hold
+    newlines, so each file is a single split; tables known to have none are
+    split further with `multiline_csv=False`.
     """
+    path = path if fmt else landed_path(spark, path)
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
         return (

@@ -9,6 +9,7 @@ written table.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -62,28 +63,25 @@ def write_table(
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write a report as CSV with a header, replacing the previous files.
+def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
+    """Write a report as CSV with a header, as a new version below `path`; returns the version's folder.
 
+    Earlier versions stay readable, also when this write fails (see `VersionedTable`).
     A global sort range-partitions the rows, and part files are numbered in
     partition order, so reading the parts in name order gives sorted rows.
     Timestamps are written with microseconds and a UTC offset; values are
     not trimmed.
     """
     out = df.orderBy(*order_by) if order_by else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {
+        "header": True,
+        "escape": '"',
+        "timestampFormat": CSV_TIMESTAMP_FORMAT,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    store = VersionedTable(df.sparkSession, path)
+    return store.folder(store.write_next(out, fmt="csv", **options))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -109,13 +107,14 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 class VersionedTable:
-    """A Parquet table published as numbered, immutable versions.
+    """A table published as numbered, immutable versions.
 
-    Each write goes to a new folder `v=<n>`; a version counts once Spark's
-    job commit has written its `_SUCCESS` marker, and readers take the
+    Each write goes to a new folder `v=<n>`; a version counts once its schema
+    is written beside it, after Spark's job commit, and readers take the
     highest such version. A write that stops half-way is never read, a rerun
     simply writes the next number, and no folder is ever rewritten in place,
-    so a job may read the current version while writing the next one.
+    so a job may read the current version while writing the next one. Tables
+    without rows keep their columns.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -129,26 +128,30 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def _path(self, n: int) -> str:
+    def folder(self, n: int) -> str:
         return f"{self.base}/v={n:08d}"
 
     def current_version(self) -> int | None:
         for n in reversed(self._versions()):
-            if path_exists(self.spark, f"{self._path(n)}/_SUCCESS"):
+            if path_exists(self.spark, f"{self.folder(n)}.schema"):
                 return n
         return None
 
     def read(self) -> DataFrame | None:
         n = self.current_version()
-        return None if n is None else self.spark.read.parquet(self._path(n))
+        if n is None:
+            return None
+        schema = StructType.fromJson(json.loads(read_text_file(self.spark, f"{self.folder(n)}.schema")))
+        return self.spark.read.schema(schema).parquet(self.folder(n))
 
-    def write_next(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write_next(self, df: DataFrame, partition_by: list[str] | None = None, fmt: str = "parquet", **options) -> int:
         versions = self._versions()
         n = (versions[-1] + 1) if versions else 1
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._path(n))
+        writer.save(self.folder(n))
+        write_text_file(self.spark, f"{self.folder(n)}.schema", df.schema.json())
         return n
 
 

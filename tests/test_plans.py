@@ -54,11 +54,12 @@ def test_clean_events_prune_dates_and_columns(spark):
     from pyspark.sql import functions as F
 
     from payflow.plans.cleaning import EVENT_DATE, clean_table_path, write_clean_table
+    from payflow.sources.tables import VersionedTable
 
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     events = clean_layer(spark, data_dir("sf0.001")).events.clean
     write_clean_table(spark, events, "events", base)
-    table = spark.read.parquet(clean_table_path(base, "events"))
+    table = VersionedTable(spark, clean_table_path(base, "events")).read()
     q = table.filter(F.col(EVENT_DATE) == F.lit(dt.date(2024, 12, 1))).select("event_id", "amount")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
