@@ -1,9 +1,9 @@
 """The two headline reports: per-client summary and hourly event series.
 
-Both aggregate first and join afterwards: events are joined to per-event
-retry totals (one row per event on each side), then one `groupBy().agg()`
-computes every measure in a single pass with map-side partial aggregation,
-so the busiest client or hour is combined before the shuffle. The
+Both aggregate first and join afterwards: event measures come straight from
+the scan in one `groupBy().agg()` with map-side partial aggregation, so the
+busiest client or hour is combined before the shuffle, and only the events
+that were retried meet their retries. The
 client-level and hour-level results are small relative to the events and
 are joined last; adaptive execution picks a broadcast at run time when
 their measured size allows it.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from payflow.functions import hour_start, micros_between, pct, round2
 from payflow.functions.times import MICROS_PER_HOUR
-from payflow.operators.retries import events_with_retry_totals
+from payflow.operators.retries import retried_events
 
 CLIENT_SUMMARY_COLUMNS = [
     "client_id",
@@ -78,12 +78,12 @@ def mean_delay_hours(created: str = "created_at", completed: str = "completed_at
     return F.try_divide(total.cast("double"), n.cast("double")) / F.lit(MICROS_PER_HOUR)
 
 
-def client_measures(events_with_retries: DataFrame, key: str = "client_id") -> DataFrame:
-    """All per-client event and retry measures in one aggregation."""
+def client_measures(events: DataFrame, retries: DataFrame, key: str = "client_id") -> DataFrame:
+    """All per-client event and retry measures; retry counts are null for clients without retries."""
     status = F.col("status")
     n = F.count(F.lit(1))
     volume = F.sum("amount").cast("double")
-    return events_with_retries.groupBy(key).agg(
+    measures = events.groupBy(key).agg(
         n.alias("total_events"),
         volume.alias("total_volume"),
         F.try_divide(volume, F.count("amount").cast("double")).alias("avg_transaction_amount"),
@@ -91,15 +91,19 @@ def client_measures(events_with_retries: DataFrame, key: str = "client_id") -> D
         F.count_if(status == "failed").alias("failed_events"),
         F.count_if(status == "processing").alias("processing_events"),
         F.count_if(status == "created").alias("created_events"),
-        F.sum("retries").cast("long").alias("total_retries"),
-        F.sum("successful_retries").cast("long").alias("successful_retries"),
-        F.sum("failed_retries").cast("long").alias("failed_retries"),
         pct(F.count_if(F.col("type") == "pay_in"), n).alias("pay_in_ratio"),
         pct(F.count_if(F.col("type") == "pay_out"), n).alias("pay_out_ratio"),
         pct(F.count_if(status == "failed"), n).alias("fail_rate"),
         round2(mean_delay_hours()).alias("avg_delay_hours"),
-        pct(F.count_if(F.col("retries") > 0), n).alias("retry_rate"),
     )
+    retried = retried_events(events, retries, key).groupBy(key).agg(
+        F.count(F.lit(1)).alias("retried"),
+        F.sum("retries").cast("long").alias("total_retries"),
+        F.sum("successful_retries").cast("long").alias("successful_retries"),
+        F.sum("failed_retries").cast("long").alias("failed_retries"),
+    )
+    out = measures.join(retried, key, "left")
+    return out.withColumn("retry_rate", pct(F.coalesce("retried", F.lit(0)), "total_events")).drop("retried")
 
 
 def client_summary(clients: DataFrame, events: DataFrame, retries: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def client_summary(clients: DataFrame, events: DataFrame, retries: DataFrame) ->
     left out. Every null measure becomes 0 except `retry_rate`, which is null
     exactly when the client has no events.
     """
-    measures = client_measures(events_with_retry_totals(events, retries))
+    measures = client_measures(events, retries)
     report = clients.select("client_id", "client_name", "sector", "contract_tier", "sign_up_date").join(
         measures, "client_id", "left"
     )
@@ -128,11 +132,11 @@ def directional_volume(direction: str) -> Column:
     return F.sum(term).cast("double")
 
 
-def event_period_measures(events_with_retries: DataFrame, period: Column, name: str) -> DataFrame:
+def event_period_measures(events: DataFrame, period: Column, name: str) -> DataFrame:
     """Event measures of the time series for each period of creation time."""
     status = F.col("status")
     n = F.count(F.lit(1))
-    return events_with_retries.groupBy(period.alias(name)).agg(
+    return events.groupBy(period.alias(name)).agg(
         n.alias("total_events"),
         F.sum("amount").cast("double").alias("total_volume"),
         directional_volume("pay_in").alias("pay_in_volume"),
@@ -144,7 +148,6 @@ def event_period_measures(events_with_retries: DataFrame, period: Column, name:
         F.count_if(status == "completed").alias("completed_count"),
         F.count_if(status == "failed").alias("failed_count"),
         F.count_if(status == "processing").alias("processing_count"),
-        F.count_if(F.col("retries") > 0).alias("events_with_retries"),
     )
 
 
@@ -162,9 +165,11 @@ def period_series(events: DataFrame, retries: DataFrame, period_of, name: str) -
     Periods come from the events only: retries in a period without events are
     lost, and retried events are counted in their creation period.
     """
-    ev = event_period_measures(events_with_retry_totals(events, retries), period_of("created_at"), name)
+    ev = event_period_measures(events, period_of("created_at"), name)
+    retried = retried_events(events, retries, "created_at").groupBy(period_of("created_at").alias(name))
+    ev = ev.join(retried.agg(F.count(F.lit(1)).alias("events_with_retries")), name, "left")
     rt = retry_period_measures(retries, period_of("retry_time"), name)
-    out = ev.join(rt, name, "left").fillna(0, subset=["total_retries", "successful_retries"])
+    out = ev.join(rt, name, "left").fillna(0, subset=["events_with_retries", "total_retries", "successful_retries"])
     return out.withColumn("retry_rate", pct("events_with_retries", "total_events"))
 
 

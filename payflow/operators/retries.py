@@ -49,8 +49,11 @@ def events_with_retry_totals(events: DataFrame, retries: DataFrame) -> DataFrame
     return joined.fillna(0, subset=["retries", "successful_retries", "failed_retries"])
 
 
-def matched_retries(events: DataFrame, retries: DataFrame) -> DataFrame:
-    """Retries whose original event is a clean event, with nothing added."""
-    return retries.join(
-        events.select(F.col("event_id").alias("original_event_id")), "original_event_id", "left_semi"
-    )
+def retried_events(events: DataFrame, retries: DataFrame, *columns: str) -> DataFrame:
+    """Only the events that were retried: their id, `columns` and retry totals.
+
+    Reports add these up on their own and join the small results, so that the
+    many events without retries are never exchanged by event id in full.
+    """
+    per_event = retries_per_event(retries).withColumnRenamed("original_event_id", "event_id")
+    return events.select("event_id", *columns).join(per_event, "event_id")

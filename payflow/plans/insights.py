@@ -18,7 +18,7 @@ from payflow.functions.times import MICROS_PER_HOUR
 from payflow.operators import reports as rep
 from payflow.operators.quality import one_row
 from payflow.operators.ranking import rank_within, top_k_within
-from payflow.operators.retries import events_with_retry_totals
+from payflow.operators.retries import events_with_retry_totals, retried_events
 from payflow.operators.sessions import session_summary
 from payflow.operators.windows import trailing_sums
 from payflow.plans.common import clean_layer
@@ -43,15 +43,17 @@ def _tables(spark: SparkSession, raw_dir: str):
 def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row: events, active clients, failure rate, retried share, retry success, first-try completion."""
     clients, events, retries = _tables(spark, raw_dir)
-    ewr = events_with_retry_totals(events, retries)
-    ev = ewr.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(is_failed()).alias("failed"),
-        F.count_if(F.col("retries") > 0).alias("retried"),
+    completed = F.count_if(F.col("status") == "completed")
+    of_events = events.agg(
+        F.count(F.lit(1)).alias("total_events"), F.count_if(is_failed()).alias("failed"), completed.alias("completed")
+    )
+    of_retried = retried_events(events, retries, "status").agg(
+        F.count(F.lit(1)).alias("retried"),
         F.sum("retries").alias("matched_retries"),
         F.sum("successful_retries").alias("matched_successes"),
-        F.count_if((F.col("status") == "completed") & (F.col("retries") == 0)).alias("first_try"),
+        completed.alias("completed_later"),
     )
+    ev = of_events.join(of_retried).withColumn("first_try", F.col("completed") - F.col("completed_later"))
     active = clients.join(events.select("client_id").distinct(), "client_id", "left_semi").agg(
         F.count(F.lit(1))
     )
@@ -67,12 +69,11 @@ def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _client_totals(events: DataFrame, retries: DataFrame) -> DataFrame:
     """Per client: events, exact volume, failed and retried events."""
-    return events_with_retry_totals(events, retries).groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("volume"),
-        F.count_if(is_failed()).alias("failed"),
-        F.count_if(F.col("retries") > 0).alias("retried"),
+    totals = events.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("volume"), F.count_if(is_failed()).alias("failed")
     )
+    retried = retried_events(events, retries, "client_id").groupBy("client_id").agg(F.count(F.lit(1)).alias("retried"))
+    return totals.join(retried, "client_id", "left").fillna(0, subset=["retried"])
 
 
 def _pooled_performance(spark: SparkSession, raw_dir: str, attribute: str) -> DataFrame:
@@ -173,15 +174,16 @@ def retry_latency(spark: SparkSession, raw_dir: str) -> DataFrame:
 def attempt_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per event type: events, failed, retried, second and third attempts, recovered."""
     _, events, retries = _tables(spark, raw_dir)
-    ewr = events_with_retry_totals(events, retries)
-    return ewr.groupBy("type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_failed()).alias("failed_events"),
-        F.count_if(F.col("retries") > 0).alias("retried_events"),
+    totals = events.groupBy("type").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_failed()).alias("failed_events")
+    )
+    retried = retried_events(events, retries, "type").groupBy("type").agg(
+        F.count(F.lit(1)).alias("retried_events"),
         F.count_if(F.col("max_attempt") >= 2).alias("reached_attempt_2"),
         F.count_if(F.col("max_attempt") >= 3).alias("reached_attempt_3"),
         F.count_if(F.col("successful_retries") > 0).alias("recovered_events"),
     )
+    return totals.join(retried, "type", "left").fillna(0)
 
 
 def error_code_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -64,3 +64,15 @@ def test_clean_events_prune_dates_and_columns(spark):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "ReadSchema: struct<event_id:string,amount:decimal(18,4)>" in plan
+
+
+@pytest.mark.parametrize("report", ["client_summary", "event_time_series", "daily_series"])
+def test_events_without_retries_are_not_joined_by_id(spark, report):
+    from payflow.operators import reports
+
+    clients, events, retries = clean_layer(spark, data_dir("sf0.001")).tables()
+    tables = (clients, events, retries) if report == "client_summary" else (events, retries)
+    plan = getattr(reports, report)(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    outer = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert outer and not any("event_id" in line for line in outer)
+    assert "Join Inner" in plan
