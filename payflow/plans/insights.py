@@ -53,7 +53,8 @@ def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.sum("successful_retries").alias("matched_successes"),
         completed.alias("completed_later"),
     )
-    ev = of_events.join(of_retried).withColumn("first_try", F.col("completed") - F.col("completed_later"))
+    ev = of_events.withColumn("of_retried", one_row(of_retried)).select("*", "of_retried.*")
+    ev = ev.withColumn("first_try", F.col("completed") - F.col("completed_later"))
     active = clients.join(events.select("client_id").distinct(), "client_id", "left_semi").agg(
         F.count(F.lit(1))
     )
