@@ -20,12 +20,17 @@ from payflow.llm.induced_sort import sort_suffixes
 GAP = 254
 
 
-def _hashes(text: np.ndarray, n: int) -> np.ndarray:
-    """A 32-bit hash of the n bytes from each position."""
+def _digests(text: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of the n bytes from each position."""
     power, inverse = powers(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
-    return (mix((sums[n:] - sums[:-n]) * inverse[: len(text) - n + 1]) >> np.uint64(32)).astype(np.uint32)
+    return mix((sums[n:] - sums[:-n]) * inverse[: len(text) - n + 1])
+
+
+def _hashes(text: np.ndarray, n: int) -> np.ndarray:
+    """A 32-bit hash of the n bytes from each position."""
+    return (_digests(text, n) >> np.uint64(32)).astype(np.uint32)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -139,14 +144,21 @@ def _deal(shards: int, window: int, gram: int):
                     starts, windows = chunk.parts.start[own], chunk.parts.windows[own]
                     packed = [contents.astype(np.uint32), windows.astype(np.uint32), chunk.parts.least[own], chunk.ids[chunk.parts.document[own]]]
                     text = chunk.text[_ranges(starts, windows + window - 1)]
-                    rows.append({"shard": int(shard[order[a]]), "chunk": row["chunk"], "n": int(b - a), "numbers": zstandard.compress(b"".join(p.tobytes() for p in packed), 1),
+                    rows.append({"shard": int(shard[order[a]]), "chunk": row["chunk"], "n": int(b - a), "bytes": len(text), "numbers": zstandard.compress(b"".join(p.tobytes() for p in packed), 1),
                                  "text": zstandard.compress(text.tobytes(), 3)})
                 if rows:
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int64()), ("chunk", pa.int64()), ("n", pa.int64()), ("numbers", pa.binary()), ("text", pa.binary())]))
+                    yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int64()), *_DEALT]))
 
     return deal
 
 
+def _unpack(row: dict) -> tuple[np.ndarray, ...]:
+    """Content numbers, windows, least hashes and document ids of dealt segments, and their text."""
+    n, raw = row["n"], zstandard.decompress(row["numbers"])
+    columns = [np.frombuffer(raw, kind, n, at * n) for kind, at in zip((np.uint32, np.uint32, np.uint32, np.int64), (0, 4, 8, 12))]
+    return *columns, np.frombuffer(zstandard.decompress(row["text"]), np.uint8)
+
+
 def _may_repeat(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least: np.ndarray, gram: int, side: int) -> np.ndarray:
     """Segments that may share a window with another one; the others need no sorting.
 
@@ -187,21 +199,25 @@ def _equal_neighbours(text: np.ndarray, suffixes: np.ndarray, window: int) -> np
     return same
 
 
-def _search(window: int, gram: int):
-    """In a shard, find the windows that a document with a smaller id holds too."""
+def _search(window: int, gram: int, most_bytes: int):
+    """In a shard, find the windows that a document with a smaller id holds too.
+
+    A shard of more than `most_bytes` of text is passed on as it is, with nothing found.
+    """
 
     def search(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, columns, texts = [], [[] for _ in range(4)], []
+        rows, size = [], 0
         for batch in batches:
-            for row in batch.to_pylist():
-                n, raw = row["n"], zstandard.decompress(row["numbers"])
-                chunks.append(np.full(n, row["chunk"]))
-                for column, kind, at in zip(columns, (np.uint32, np.uint32, np.uint32, np.int64), (0, 4, 8, 12)):
-                    column.append(np.frombuffer(raw, kind, n, at * n))
-                texts.append(np.frombuffer(zstandard.decompress(row["text"]), np.uint8))
-        text, chunk = np.concatenate(texts), np.concatenate(chunks)
-        texts.clear()
-        content, windows, least, ids = map(np.concatenate, columns)
+            rows += batch.to_pylist()
+            size += sum(batch.column("bytes").to_pylist())
+            if size > most_bytes:
+                yield pa.RecordBatch.from_pylist(rows, _FOUND)
+                rows = []
+        if not rows:
+            return
+        chunk = np.repeat([r["chunk"] for r in rows], [r["n"] for r in rows])
+        content, windows, least, ids, text = map(np.concatenate, zip(*map(_unpack, rows)))
+        rows.clear()
         lengths = windows.astype(np.int64) + window - 1
         starts = np.cumsum(lengths) - lengths
         may = np.flatnonzero(_may_repeat(text, starts, lengths, least, gram, (window - gram) // 2))
@@ -225,11 +241,37 @@ def _search(window: int, gram: int):
         found = np.stack([content[may][segment], edges[::2] - begins[segment], edges[1::2] - begins[segment]], 1).astype(np.uint32)
         of_chunk = chunk[may][segment]
         cuts = np.append(np.flatnonzero(np.append(True, of_chunk[1:] != of_chunk[:-1])[: len(of_chunk)]), len(of_chunk))
-        yield pa.RecordBatch.from_arrays([pa.array(of_chunk[cuts[:-1]], pa.int64()), pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["chunk", "found"])
+        yield pa.RecordBatch.from_pylist([{"chunk": int(of_chunk[a]), "found": found[a:b].tobytes()} for a, b in zip(cuts, cuts[1:])], _FOUND)
 
     return search
 
 
+def _search_apart(large: DataFrame, window: int, tasks: int) -> DataFrame:
+    """The same as `_search` for shards that are too large for a task: window by window, over `tasks` tasks or more."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                content, windows, _, ids, text = _unpack(row)
+                windows = windows.astype(np.int64)
+                lengths = windows + window - 1
+                digest = _digests(text, window)[_ranges(np.cumsum(lengths) - lengths, windows)]
+                columns = [np.full(len(digest), row["chunk"]), digest.view(np.int64), np.repeat(ids, windows),
+                           np.repeat(content.astype(np.int64), windows), _ranges(np.zeros_like(windows), windows)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "digest", "id", "content", "at"])
+
+    def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, at = (batch.column(c).to_numpy() for c in ("content", "at"))
+            found = np.stack([content, at, at + 1], 1).astype(np.uint32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([found], pa.binary())], ["chunk", "found"])
+
+    windows = large.repartition(tasks).mapInArrow(single, "chunk long, digest long, id long, content long, at long")
+    first = windows.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = windows.join(first, "digest").where("id > first").select("chunk", "content", "at")
+    return later.groupBy("chunk").applyInArrow(pack, "chunk long, found binary")
+
+
 def _cut(window: int, gram: int):
     """Remove from each document what its chunk or the shards found in an earlier one."""
 
@@ -263,10 +305,13 @@ def _cut(window: int, gram: int):
     return cut
 
 
+_DEALT = [("chunk", pa.int64()), ("n", pa.int64()), ("bytes", pa.int64()), ("numbers", pa.binary()), ("text", pa.binary())]
+_FOUND = pa.schema([*_DEALT, ("found", pa.binary())])
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, gram: int = 16, chunk_bytes: int = 4_000_000, shard_bytes: int = 8_000_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 50, gram: int = 16, chunk_bytes: int = 4_000_000, shard_bytes: int = 8_000_000,
+                   most_bytes: int = 64_000_000) -> DataFrame:
     """Cut every byte covered by a string of `window` bytes that also starts in a document with a smaller id.
 
     Takes `doc_id` and `text`; returns one row per document: `doc_id`, `n_bytes` of its UTF-8 text, the
@@ -275,16 +320,22 @@ def remove_repeats(documents: DataFrame, window: int = 50, gram: int = 16, chunk
     repeat an id are kept and don't cut each other. Other columns are left out.
 
     Windows are dealt to shards by the least hash of the `gram`-byte strings in them, so equal windows meet.
-    Neighbouring windows travel as one segment, and a chunk of documents sends each distinct segment once;
-    thus a passage in very many documents stays small. Each shard sorts the suffixes of its segments and
-    reports to the chunks which windows an earlier document holds. Contents are told apart by 64-bit digests
-    within a chunk.
+    Neighbouring windows travel as one segment, and a chunk of documents sends each distinct segment once.
+    Each shard sorts the suffixes of its segments and reports to the chunks which windows an earlier document
+    holds. Segments with the same least hash can't be dealt to several shards, and a passage in very many
+    documents has another segment at its edges in each. So a shard with more than `most_bytes` of segments is
+    dealt again by single windows. Contents are told apart by 64-bit digests within a chunk, and so are the
+    windows of such large shards.
     """
     known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     chunks = stored(_chunks(known, chunk_bytes), "chunks")
     shards = 1 + (chunks.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
-    dealt = chunks.mapInArrow(_deal(shards, window, gram), "shard long, chunk long, n long, numbers binary, text binary")
-    found = dealt.groupBy("shard").applyInArrow(_search(window, gram), "chunk long, found binary")
+    packed = "chunk long, n long, bytes long, numbers binary, text binary"
+    dealt = chunks.mapInArrow(_deal(shards, window, gram), f"shard long, {packed}")
+    searched = stored(dealt.groupBy("shard").applyInArrow(_search(window, gram, most_bytes), f"{packed}, found binary"), "repeats")
+    found, large = searched.where("found is not null").select("chunk", "found"), searched.where("found is null")
+    if size := large.agg(F.sum("bytes")).first()[0]:
+        found = found.union(_search_apart(large, window, 1 + size // shard_bytes))
     by_chunk = found.groupBy("chunk").agg(F.collect_list("found").alias("found"))
     result = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     cut = chunks.join(by_chunk, "chunk", "left").mapInArrow(_cut(window, gram), result)
