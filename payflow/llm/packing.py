@@ -111,7 +111,7 @@ class Bins:
             space = length + (fitting & -fitting).bit_length() - 1
             bin_id = self._take(space)
         else:
-            if self.open >= self.most_open:
+            if length < self.capacity and self.open >= self.most_open:
                 self._take((self.free & -self.free).bit_length() - 1)  # the fullest closes
             bin_id, space = self.next_id, self.capacity
             self.next_id += 1
