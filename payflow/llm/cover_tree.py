@@ -181,7 +181,8 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98, block: int = 20
     Each label is dealt into blocks of about `block` vectors. A task compares two blocks, so a label with
     a large share of the vectors is spread over many tasks, and only counts and one link per vector leave it.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>").alias("vector"), F.col("label"))
+    exact = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(exact).alias("vector"), F.col("label"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0)
     usable = F.coalesce(usable, F.lit(False))
