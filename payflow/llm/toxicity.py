@@ -1,4 +1,4 @@
-"""Toxicity scores from a convolutional text classifier over hashed word stems, calibrated by language."""
+"""Toxicity scores from a convolutional text classifier over hashed words and their stems, calibrated by language."""
 
 from __future__ import annotations
 
@@ -19,8 +19,8 @@ FUNCTION_WORDS = {
     "fr": "le la les des et est une dans pour que qui pas sur au du ce par",
     "es": "el los las y del por una para con es se lo como más su al",
 }
-SYMBOL_BITS = 16
-#: Bytes of a word that count, so that inflected forms and compounds share an embedding.
+SYMBOL_BITS = 17
+#: Bytes of a stem, which inflected forms and compounds share; small samples hold few of them each.
 STEM = 5
 
 
@@ -35,12 +35,16 @@ def _sequences(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed word stems, numbered from 1 as 0 is padding, and the offsets of the texts' words."""
+    """Of each text its hashed words, then their hashed stems, numbered from 1 as 0 is padding; and the texts' offsets."""
     starts, ends = word_spans(data, offsets, ALPHANUMERIC)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    hashes = span_hashes(data, starts, np.minimum(ends, starts + STEM))
-    return (hashes >> np.uint64(64 - SYMBOL_BITS)).astype(np.int64) + 1, np.searchsorted(starts, offsets)
+    words, at = np.searchsorted(starts, offsets), np.arange(len(starts))
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(words))
+    hashes = np.empty(2 * len(starts), np.uint64)
+    hashes[at + words[owner]] = span_hashes(data, starts, ends)
+    hashes[at + words[owner + 1]] = ~span_hashes(data, starts, np.minimum(ends, starts + STEM))  # apart from words
+    return (hashes >> np.uint64(64 - SYMBOL_BITS)).astype(np.int64) + 1, 2 * words
 
 
 def _language_table() -> np.ndarray:
