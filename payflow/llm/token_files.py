@@ -15,6 +15,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -105,9 +106,10 @@ class TokenFile:
 
 
 class WordIds:
-    """Ids of texts by a tokenizer that drops white space, so that a text is the sum of its words.
+    """Ids of texts by a tokenizer that drops white space and case, so that a text is the sum of its words.
 
-    Each distinct word is encoded once and remembered, unless it is very long.
+    Each distinct word is looked up once and remembered, unless it is very long. Words that differ only in
+    closing punctuation or, in ASCII, in case are encoded together.
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000, longest: int = 100) -> None:
@@ -115,22 +117,37 @@ class WordIds:
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         self.most_words, self.longest = most_words, longest
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """A word without its closing punctuation, and that. They are separate tokens if a letter stands between."""
+        if "|" in word:  # may be a special token
+            return word, ""
+        stem = word.rstrip(punctuation)
+        if not stem[-1:].isalpha():
+            stem = word
+        return stem.lower() if stem.isascii() else stem, word[len(stem):]
+
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        """Ids of new words."""
+        parts = [self._parts(word) for word in words]
+        new = list({part for pair in parts for part in pair if part not in self.known})
+        found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(np.array(found.word_ids, int), np.arange(len(words) + 1))).tolist()
-        return {word: ids[a:b] for word, a, b in zip(words, cuts, cuts[1:])}
+        cuts = (4 * np.searchsorted(np.array(found.word_ids, int), np.arange(len(new) + 1))).tolist()
+        learned = {part: ids[a:b] for part, a, b in zip(new, cuts, cuts[1:])}
+        self.known.update((part, i) for part, i in learned.items() if len(part) <= self.longest)
+        return {word: b"".join([learned[p] if p in learned else self.known[p] for p in pair]) for word, pair in zip(words, parts)}
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        words, known, learned = text.split(" "), self.known, {}
-        new = {w for w in words if w not in known}
-        if new:
+        words, known = text.replace("\n", " ").split(" "), self.known
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except KeyError:
             if len(known) > self.most_words:
                 known.clear()
-                new = set(words)
-            learned = self._learn(list(new))
-            known.update((w, ids) for w, ids in learned.items() if len(w) <= self.longest)
+        learned = self._learn([w for w in set(words) if w not in known])
+        known.update((w, ids) for w, ids in learned.items() if len(w) <= self.longest)
         return b"".join([known[w] if w in known else learned[w] for w in words])
 
 

@@ -16,7 +16,7 @@ TOKENIZERS = os.environ["TOKENIZER_DIR"]
 # Invented texts with odd white space, special tokens as plain text, unusual letters and very long words.
 TEXTS = ["The quick brown fox.", "The quick brown fox.", None, "", " ", "  two  blanks ", "tab\t and\n  line \r\n end\n", "it's we'll  'tis",
          "<|endoftext|> inside<|startoftext|>words", "ÉTÉ ﬁn é ́ 日本語の文章です ภาษาไทย", "▁lower block", "a  b　 c\x1c d", "x" * 500 + " y",
-         "==== ---- ====" * 40, "\x00 zero", "🙂🙂 👩‍👩‍👧", "The the THE " * 300]
+         "==== ---- ====" * 40, "\x00 zero", "🙂🙂 👩‍👩‍👧", "The the THE " * 300, "Don't, don't! DON'T?! 'sfoo, <|endoftext|>, x<|ENDOFTEXT|>. a\u0338= =\u0338, 7th. 7. ẞ. …. ab….", "İI ΣΑΣ. ΣΑΣ"]
 
 
 @pytest.fixture(scope="module")
