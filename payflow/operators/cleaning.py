@@ -138,7 +138,8 @@ def clean_error_code(code: str | Column, clean_status: Column) -> Column:
     )
 
 
-def normalize_events(df: DataFrame) -> DataFrame:
+def normalize_events(df: DataFrame, *kept: str) -> DataFrame:
+    """The clean columns of valid rows, then further columns to keep."""
     status = enum("status", EVENT_STATUSES)
     return df.select(
         F.col("event_id"),
@@ -153,6 +154,7 @@ def normalize_events(df: DataFrame) -> DataFrame:
         F.col(ts("created_at")).alias("created_at"),
         F.col(ts("completed_at")).alias("completed_at"),
         F.col("ingested_at"),
+        *kept,
     )
 
 

@@ -20,7 +20,7 @@ def copy_order(time_col: str | Column, tie_cols: list[str]) -> list[Column]:
     return [t.asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_cols]
 
 
-def rank_copies(df: DataFrame, key: str, order: list[Column], name: str = "copy_rank") -> DataFrame:
+def rank_copies(df: DataFrame, key: str | list[str], order: list[Column], name: str = "copy_rank") -> DataFrame:
     """Number the copies of each key from 1 in `order` (null keys form one group)."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
 

@@ -40,3 +40,25 @@ def trailing_sums(
     w = Window.partitionBy(*keys, "__target").orderBy(F.col(time_col)).rangeBetween(lo, hi)
     out = both.withColumns({name: F.sum(F.col(c)).over(w) for name, c in sums.items()})
     return out.filter(F.col("__own")).drop("__bucket", "__target", "__own")
+
+
+def with_previous(
+    df: DataFrame, keys: list[str], time_col: str, tie_cols: list[str], columns: dict[str, str]
+) -> DataFrame:
+    """Add columns of the row before each one, within `keys` and ordered by time, then `tie_cols`.
+
+    `columns` maps output names to columns of the earlier row; they are null for the first row of a group.
+    Groups are cut by UTC day, so a busy one spreads over many tasks. Within a day the previous row is the
+    one before; a day's first row takes the last row of the latest earlier day, from a table of one row per
+    group and day.
+    """
+    day, order = "__day", [time_col, *tie_cols]
+    dated = df.withColumn(day, F.to_date(time_col))
+    within = Window.partitionBy(*keys, day).orderBy(*order)
+    earlier = F.struct(*[F.col(c).alias(name) for name, c in columns.items()])
+    rows = dated.withColumn("__previous", F.lag(earlier).over(within))
+    lasts = dated.groupBy(*keys, day).agg(F.max(F.struct(*order, earlier.alias("__row"))).alias("__last"))
+    carried = lasts.select(*keys, day, F.lag("__last.__row").over(Window.partitionBy(*keys).orderBy(day)).alias("__carried"))
+    joined = rows.join(carried.filter("__carried is not null"), [*keys, day], "left")
+    previous = joined.withColumn("__previous", F.coalesce("__previous", "__carried"))
+    return previous.select(*df.columns, *[F.col(f"__previous.{name}").alias(name) for name in columns])

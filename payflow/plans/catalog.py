@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.plans import cleaning, insights, models, pipeline, quality, reports, sketches
+from payflow.plans import cleaning, insights, models, monitoring, pipeline, quality, reports, sketches
 from payflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -83,6 +83,14 @@ JOBS: dict[str, Job] = {
     "approx_delay_percentiles_by_type": sketches.approx_delay_percentiles_by_type,
     "heavy_hitter_clients": sketches.heavy_hitter_clients,
     "stratified_event_sample": sketches.stratified_event_sample,
+    "failure_hotspots": monitoring.failure_hotspots,
+    "report_restatements": monitoring.report_restatements,
+    "suspected_double_payments": monitoring.suspected_double_payments,
+    "client_peer_benchmark": monitoring.client_peer_benchmark,
+    "retry_attempt_latency": monitoring.retry_attempt_latency,
+    "client_status_drift": monitoring.client_status_drift,
+    "client_currency_exposure": monitoring.client_currency_exposure,
+    "error_code_by_corridor": monitoring.error_code_by_corridor,
     "materialize_report": pipeline.materialize_report,
     "materialize_all_reports": pipeline.materialize_all_reports,
     "sql_over_clean_tables": pipeline.sql_over_clean_tables,
