@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.plans import cleaning, insights, models, monitoring, pipeline, quality, reports, sketches
+from payflow.plans import cleaning, forecast, insights, models, monitoring, pipeline, quality, reports, sketches
 from payflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -100,6 +100,7 @@ JOBS: dict[str, Job] = {
     "failure_risk_model": models.failure_risk_model,
     "retry_success_model": models.retry_success_model,
     "client_segments": models.client_segments,
+    "hourly_volume_forecast": forecast.hourly_volume_forecast,
     "streaming_clean_events": streaming.streaming_clean_events,
     "streaming_event_time_series": streaming.streaming_event_time_series,
     "streaming_client_summary": streaming.streaming_client_summary,
