@@ -19,6 +19,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
+# How CSV is written and read, so that quotes, backslashes, newlines and outer spaces survive.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 WORKSPACE_CONF = "spark.payflow.workspace"
 
 
@@ -73,15 +82,8 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     not trimmed.
     """
     out = df.orderBy(*order_by) if order_by else df
-    options = {
-        "header": True,
-        "escape": '"',
-        "timestampFormat": CSV_TIMESTAMP_FORMAT,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
     store = VersionedTable(df.sparkSession, path)
-    return store.folder(store.write_next(out, fmt="csv", **options))
+    return store.folder(store.write_next(out, fmt="csv", **CSV_OPTIONS))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
