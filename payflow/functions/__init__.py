@@ -3,7 +3,6 @@
 from payflow.functions.ids import is_uuid
 from payflow.functions.numbers import (
     AMOUNT_TYPE,
-    exact_sum_as_double,
     parse_amount,
     parse_attempt,
     pct,
@@ -25,7 +24,6 @@ from payflow.functions.times import (
     hours_between,
     micros_between,
     parse_utc_timestamp,
-    utc_date,
 )
 
 __all__ = [
@@ -34,7 +32,6 @@ __all__ = [
     "WHITESPACE_CLASS",
     "clean_company_name",
     "enum",
-    "exact_sum_as_double",
     "fixed_code",
     "hour_start",
     "hours_between",
@@ -49,5 +46,4 @@ __all__ = [
     "round2",
     "strip",
     "title_case",
-    "utc_date",
 ]

@@ -46,12 +46,3 @@ def pct(n: str | Column, d: str | Column) -> Column:
 def ratio(n: str | Column, d: str | Column) -> Column:
     """Unrounded n / d in double arithmetic; null when d is 0 or null."""
     return F.try_divide(col_of(n).cast("double"), col_of(d).cast("double"))
-
-
-def exact_sum_as_double(c: str | Column) -> Column:
-    """Sum decimals exactly, then cast the total to double."""
-    return F.sum(col_of(c)).cast("double")
-
-
-def count_when(cond: Column) -> Column:
-    return F.count_if(cond)

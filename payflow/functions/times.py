@@ -69,7 +69,3 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 def hour_start(c: str | Column) -> Column:
     """Start of the UTC hour holding `c`."""
     return F.date_trunc("hour", col_of(c))
-
-
-def utc_date(c: str | Column) -> Column:
-    return F.to_date(col_of(c))

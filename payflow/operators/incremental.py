@@ -20,8 +20,6 @@ merge that stopped half-way, leaves the same state.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,19 +42,6 @@ def state_partition(table: str) -> Column:
     return F.coalesce(day, F.lit(PartitionedVersions.EMPTY))
 
 
-def merge_winners(state: DataFrame | None, winners: DataFrame, table: str) -> DataFrame:
-    """New state after merging a batch's winners into the stored winners (whole state)."""
-    if state is None:
-        return winners
-    key = DEDUP_KEY[table]
-    keys = winners.select(F.col(key).alias("__k")).distinct()
-    on = state[key].eqNullSafe(keys["__k"])
-    touched = state.join(keys, on, "left_semi")
-    untouched = state.join(keys, on, "left_anti")
-    merged = deduplicate(touched.unionByName(winners), table)
-    return untouched.unionByName(merged)
-
-
 def merge_batch(store: PartitionedVersions, raw_batch: DataFrame, table: str) -> list[str]:
     """Merge one raw batch into the stored state, rewriting only the partitions it touches.
 
@@ -91,7 +76,3 @@ def clean_from_state(state: DataFrame, table: str) -> DataFrame:
     """The clean table implied by a state of winning copies."""
     valid = validate(state, table).filter(F.col(REJECT_REASON).isNull())
     return NORMALIZERS[table](valid)
-
-
-def union_batches(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

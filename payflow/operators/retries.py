@@ -4,6 +4,9 @@ Retries are always totalled per original event before they meet the events,
 so a retried event is never multiplied by its retries, the join sees at most
 one row per event on each side, and the aggregation combines map-side (a
 single event referenced many times collapses before the shuffle).
+
+The stored clean layer keeps these totals beside its events (`CleanLayer.tables_with_totals`): they are joined
+while deduplication has the events partitioned by id anyway. Functions here use them where events carry them.
 """
 
 from __future__ import annotations
@@ -36,12 +39,20 @@ def retries_per_event(retries: DataFrame) -> DataFrame:
     )
 
 
+def has_totals(events: DataFrame) -> bool:
+    return set(RETRY_TOTALS) <= set(events.columns)
+
+
 def events_with_retry_totals(events: DataFrame, retries: DataFrame) -> DataFrame:
     """Each event with its retry totals; events without retries get 0 counts.
 
+    Events that carry totals already are returned as they are.
+
     The match is exact text equality of event_id and original_event_id, so
     orphan retries (and upper-case references) drop out here.
     """
+    if has_totals(events):
+        return events
     per_event = retries_per_event(retries)
     joined = events.join(per_event, events["event_id"] == per_event["original_event_id"], "left").drop(
         "original_event_id"
@@ -52,8 +63,10 @@ def events_with_retry_totals(events: DataFrame, retries: DataFrame) -> DataFrame
 def retried_events(events: DataFrame, retries: DataFrame, *columns: str) -> DataFrame:
     """Only the events that were retried: their id, `columns` and retry totals.
 
-    Reports add these up on their own and join the small results, so that the
-    many events without retries are never exchanged by event id in full.
+    Events that carry totals are only filtered. Others meet their retries in a join, which exchanges the id
+    and `columns` of every event. Reports add the result up on its own and join what is left.
     """
+    if has_totals(events):
+        return events.filter(F.col("retries") > 0).select("event_id", *columns, *[c for c in RETRY_TOTALS if c not in columns])
     per_event = retries_per_event(retries).withColumnRenamed("original_event_id", "event_id")
     return events.select("event_id", *columns).join(per_event, "event_id")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow.operators.cleaning import CleanStages, clean_stages
+from payflow.operators.retries import RETRY_TOTALS, events_with_retry_totals
 from payflow.schemas import CLIENTS, EVENT_DATE, EVENTS, RETRIES
 from payflow.sources.raw import landed_path, raw_table_path, read_raw
 from payflow.sources.tables import VersionedTable, content_fingerprint, workspace_dir
@@ -66,18 +67,21 @@ class CleanLayer:
         """The clean clients, events and retries, from a stored snapshot when possible."""
         stored = stored_snapshot(self) if self.raw_dir else None
         if stored is not None:
-            return stored
+            return stored[0], stored[1].drop(*RETRY_TOTALS), stored[2]
         return self.clients.clean, self.events.clean, self.retries.clean
 
+    def tables_with_totals(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Like `tables`, but each event carries its retry totals, so that reports need no join by event id."""
+        stored = stored_snapshot(self) if self.raw_dir else None
+        if stored is not None:
+            return stored
+        retries = self.retries.clean
+        return self.clients.clean, events_with_retry_totals(self.events.clean, retries), retries
+
     def stages(self) -> dict[str, CleanStages]:
         return {CLIENTS: self.clients, EVENTS: self.events, RETRIES: self.retries}
 
 
-def clean_layer_from_raw(spark: SparkSession, raw: dict[str, DataFrame]) -> CleanLayer:
-    """Plan the cleaning of raw tables already opened (keyed clients/events/retries)."""
-    return CleanLayer(spark, raw=raw)
-
-
 def clean_layer(spark: SparkSession, raw_dir: str) -> CleanLayer:
     """Plan the cleaning of the raw landing tables below `raw_dir`."""
     use_utc(spark)
@@ -85,7 +89,9 @@ def clean_layer(spark: SparkSession, raw_dir: str) -> CleanLayer:
 
 
 def stored_snapshot(layer: CleanLayer) -> tuple[DataFrame, DataFrame, DataFrame] | None:
-    """The clean tables of this exact raw snapshot, written once and then reused.
+    """The clean tables of this exact raw snapshot, events with their retry totals, written once and then reused.
+
+    The totals are joined to the events right after deduplication, which has partitioned them by id.
 
     Returns None (recompute in the plan) when reuse is switched off or no
     workspace is configured. Concurrent writers of the same snapshot race
@@ -99,18 +105,18 @@ def stored_snapshot(layer: CleanLayer) -> tuple[DataFrame, DataFrame, DataFrame]
     except RuntimeError:
         return None
     paths = [landed_path(spark, raw_table_path(layer.raw_dir, t)) for t in (CLIENTS, EVENTS, RETRIES)]
-    snapshot = f"{root}/clean_snapshots/{content_fingerprint(spark, paths)}"
+    snapshot = f"{root}/clean_layer_snapshots/{content_fingerprint(spark, paths)}"
     known = _SNAPSHOTS.get((id(spark), snapshot))
     if known is not None:
         return known
-    out = []
-    for table, stages in layer.stages().items():
+    out: dict[str, DataFrame] = {}
+    for table in (CLIENTS, RETRIES, EVENTS):
         store = VersionedTable(spark, f"{snapshot}/{table}")
         df = store.read()
         if df is None:
-            clean, partition_by = stages.clean, None
+            clean, partition_by = layer.stages()[table].clean, None
             if table == EVENTS:
-                clean = clean.withColumn(EVENT_DATE, F.to_date("created_at"))
+                clean = events_with_retry_totals(clean, out[RETRIES]).withColumn(EVENT_DATE, F.to_date("created_at"))
                 clean = clean.repartitionByRange(F.col(EVENT_DATE), F.col("event_id"))
                 partition_by = [EVENT_DATE]
             try:
@@ -119,7 +125,7 @@ def stored_snapshot(layer: CleanLayer) -> tuple[DataFrame, DataFrame, DataFrame]
                 if store.read() is None:
                     raise
             df = store.read()
-        out.append(df.drop(EVENT_DATE) if table == EVENTS else df)
-    result = (out[0], out[1], out[2])
+        out[table] = df.drop(EVENT_DATE) if table == EVENTS else df
+    result = (out[CLIENTS], out[EVENTS], out[RETRIES])
     _SNAPSHOTS[(id(spark), snapshot)] = result
     return result

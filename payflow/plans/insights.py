@@ -34,7 +34,7 @@ def volume_or_zero(c: str | Column = "amount") -> Column:
 
 
 def _tables(spark: SparkSession, raw_dir: str):
-    return clean_layer(spark, raw_dir).tables()
+    return clean_layer(spark, raw_dir).tables_with_totals()
 
 
 # --- dashboard and pooled performance -------------------------------------

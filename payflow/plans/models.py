@@ -176,7 +176,7 @@ def client_segments(spark: SparkSession, raw_dir: str, k: int = 4, seed: int = 7
     retry rate from the client summary. Output: client_id, segment and the
     features, so each segment can be described.
     """
-    clients, events, retries = clean_layer(spark, raw_dir).tables()
+    clients, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     s = rep.client_summary(clients, events, retries).filter(F.col("total_events") > 0)
     feats = s.select(
         "client_id",

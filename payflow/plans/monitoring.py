@@ -66,7 +66,7 @@ def suspected_double_payments(spark: SparkSession, raw_dir: str, hours: int = 24
 
 def client_peer_benchmark(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Where each active client stands among the clients of its sector and contract tier."""
-    summary = rep.client_summary(*clean_layer(spark, raw_dir).tables()).filter("total_events > 0")
+    summary = rep.client_summary(*clean_layer(spark, raw_dir).tables_with_totals()).filter("total_events > 0")
     measures = {
         "volume_percentile": "total_volume",
         "fail_rate_percentile": "fail_rate",
@@ -78,10 +78,10 @@ def client_peer_benchmark(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def retry_attempt_latency(spark: SparkSession, raw_dir: str, band_minutes: int = 15) -> DataFrame:
     """Per attempt number and latency band: retries, their mean wait since the attempt before, and successes."""
-    _, events, retries = clean_layer(spark, raw_dir).tables()
+    _, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     before = {"previous_time": "retry_time"}
     ordered = with_previous(retries, ["original_event_id"], "retry_time", ["retry_attempt", "retry_id"], before)
-    created = events.select(F.col("event_id").alias("original_event_id"), "created_at")
+    created = events.filter("retries > 0").select(F.col("event_id").alias("original_event_id"), "created_at")
     waits = ordered.join(created, "original_event_id").withColumn(
         "micros", micros_between(F.coalesce("previous_time", "created_at"), "retry_time")
     )

@@ -69,7 +69,7 @@ def materialize_report(spark: SparkSession, raw_dir: str, report_name: str = "cl
     """Build one named report from the raw tables, write it and report success."""
     ok, rows = False, None
     try:
-        clients, events, retries = clean_layer(spark, raw_dir).tables()
+        clients, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
         tables = {CLIENTS: clients, EVENTS: events, RETRIES: retries}
         out_dir = os.path.join(workspace_dir(spark), "reports")
         ok, rows = write_report(spark, tables, report_name, out_dir)

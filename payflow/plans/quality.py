@@ -156,7 +156,7 @@ def quarantine_rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def validate_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Violations of the report invariants; correct reports give 0 everywhere."""
-    clients, events, retries = clean_layer(spark, raw_dir).tables()
+    clients, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     summary = rep.client_summary(clients, events, retries)
     series = rep.event_time_series(events, retries)
 

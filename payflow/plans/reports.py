@@ -24,20 +24,20 @@ def _published(report: DataFrame, name: str, order: list[Column]) -> DataFrame:
 
 def client_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-client report of volume, status mix, failure, completion delay and retries, also written as CSV."""
-    clients, events, retries = clean_layer(spark, raw_dir).tables()
+    clients, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     order = rep.sort_client_summary()
     return _published(rep.client_summary(clients, events, retries), "client_summary", order)
 
 
 def event_time_series(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hourly report of volume, direction, status and retries by UTC creation hour, also written as CSV."""
-    _, events, retries = clean_layer(spark, raw_dir).tables()
+    _, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     return _published(rep.event_time_series(events, retries), "event_time_series", [F.col("timestamp").asc()])
 
 
 def daily_series(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The hourly report's measures per UTC day, from event and retry rows."""
-    _, events, retries = clean_layer(spark, raw_dir).tables()
+    _, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     return rep.daily_series(events, retries)
 
 

@@ -76,3 +76,22 @@ def test_events_without_retries_are_not_joined_by_id(spark, report):
     outer = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert outer and not any("event_id" in line for line in outer)
     assert "Join Inner" in plan
+
+
+def test_reports_never_join_events_by_id(spark):
+    from payflow.operators import reports as rep
+
+    clients, events, retries = clean_layer(spark, data_dir("sf0.001")).tables_with_totals()
+    for report in (rep.client_summary(clients, events, retries), rep.event_time_series(events, retries)):
+        assert "hashpartitioning(event_id" not in plan_text(report) and "hashpartitioning(original_event_id" not in plan_text(report)
+
+
+def test_retry_totals_reuse_the_exchange_of_deduplication(spark):
+    spark.conf.set("spark.payflow.reuseCleanLayer", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = clean_layer(spark, data_dir("sf0.001")).tables_with_totals()[1]
+        assert plan_text(events).count("hashpartitioning(event_id") == 1
+    finally:
+        spark.conf.unset("spark.payflow.reuseCleanLayer")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
