@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from payflow.operators import reports as rep
 from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
-from payflow.plans.cleaning import EVENT_DATE, clean_one_table, clean_table_path, read_clean_table
+from payflow.plans.cleaning import EVENT_DATE, clean_one_table, clean_table_path, read_clean_table, write_clean_table
 from payflow.plans.common import clean_layer, use_utc
 from payflow.operators import quality as q
-from payflow.schemas import CLIENTS, EVENTS, RETRIES
-from payflow.sources.raw import raw_table_path, read_any, read_raw
-from payflow.sources.tables import PartitionedVersions, run_id, workspace_dir, write_csv, write_table
+from payflow.schemas import CLEAN_SCHEMAS, CLIENTS, EVENTS, RETRIES
+from payflow.sources.raw import landed_path, raw_table_path, read_any, read_raw
+from payflow.sources.tables import PartitionedVersions, content_fingerprint, workspace_dir, write_csv, write_table
 
 log = logging.getLogger("payflow")
 
@@ -161,7 +161,7 @@ def event_date_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     dated = events.withColumn(EVENT_DATE, F.to_date("created_at"))
     ranged = dated.repartitionByRange(F.col(EVENT_DATE), F.col("event_id"))
     write_table(ranged, path, partition_by=[EVENT_DATE], replace_partitions_only=True)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(dated.schema).parquet(path)
     dates = dated.select(EVENT_DATE).distinct()
     return (
         written.join(dates, EVENT_DATE, "left_semi")
@@ -177,29 +177,32 @@ def event_date_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
 BATCH_CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 
 
-def incremental_merge(spark: SparkSession, raw_dir: str, table: str, state_dir: str, cutoff=BATCH_CUTOFF) -> DataFrame:
-    """Clean the rows that arrived before `cutoff`, then upsert the later ones.
+def incremental_merge(spark: SparkSession, raw_dir: str, table: str, cutoff=BATCH_CUTOFF) -> DataFrame:
+    """Clean and store the rows that arrived before `cutoff`, then upsert the later ones into the stored table.
 
-    The state is a date-partitioned, versioned table of winning copies below
-    `state_dir`; the returned clean table equals cleaning all rows at once.
+    The winning copy of each key is kept beside the clean table, in a state partitioned by date; a merge
+    rewrites the dates it touches there and publishes the clean table that follows from it. The state belongs
+    to its input, and merging a batch again changes nothing, so a run that was stopped is simply repeated.
     """
     use_utc(spark)
-    raw = read_raw(spark, raw_table_path(raw_dir, table), table)
-    store = PartitionedVersions(spark, state_dir, STATE_PART)
-    first = raw.filter(F.col("ingested_at") < F.lit(cutoff))
-    later = raw.filter(F.col("ingested_at") >= F.lit(cutoff))
-    merge_batch(store, first, table)
-    merge_batch(store, later, table)
-    return clean_from_state(store.read(), table)
+    path = landed_path(spark, raw_table_path(raw_dir, table))
+    raw = read_raw(spark, path, table)
+    base = workspace_dir(spark)
+    store = PartitionedVersions(spark, os.path.join(base, "incremental", f"{table}-{content_fingerprint(spark, [path])}"), STATE_PART)
+    early = F.coalesce(F.col("ingested_at") < F.lit(cutoff), F.lit(False))
+    for batch in (raw.filter(early), raw.filter(~early)):
+        merge_batch(store, batch, table)
+        state = store.read()
+        clean = spark.createDataFrame([], CLEAN_SCHEMAS[table]) if state is None else clean_from_state(state, table)
+        written = write_clean_table(spark, clean, table, base)
+    return written
 
 
 def incremental_events_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Upsert the later batch of raw events into the stored clean events table."""
-    state = os.path.join(workspace_dir(spark), "incremental", f"events-{run_id()}")
-    return incremental_merge(spark, raw_dir, EVENTS, state)
+    return incremental_merge(spark, raw_dir, EVENTS)
 
 
 def incremental_retries_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Upsert the later batch of raw retry rows into the stored clean retries table."""
-    state = os.path.join(workspace_dir(spark), "incremental", f"retries-{run_id()}")
-    return incremental_merge(spark, raw_dir, RETRIES, state)
+    return incremental_merge(spark, raw_dir, RETRIES)

@@ -100,6 +100,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below `path` (empty when it does not exist)."""
     hpath, fs = _fs(spark, path)
@@ -258,22 +263,28 @@ class PartitionedVersions:
         self._touched_of[n], self._present_of[n] = parts, present
         return parts
 
-    def current(self) -> dict[str, int]:
-        """For each partition value, the version that holds it now."""
+    def current(self, upto: int | None = None) -> dict[str, int]:
+        """For each partition value, the version that holds it now (or did when `upto` was the latest)."""
         owner: dict[str, int] = {}
         for n in self._numbers():
-            for p in self._touched(n) or []:
-                owner[p] = n
+            if upto is None or n <= upto:
+                owner |= dict.fromkeys(self._touched(n) or [], n)
         return owner
 
-    def read(self, parts: list[str] | None = None) -> DataFrame | None:
-        """The current rows (without `part_col`), optionally of some partitions only.
+    def touched_since(self, version: int) -> tuple[list[str], int]:
+        """Partitions replaced after `version`, and the latest complete version."""
+        later = {n: self._touched(n) for n in self._numbers() if n > version}
+        complete = {n: parts for n, parts in later.items() if parts is not None}
+        return sorted({p for parts in complete.values() for p in parts}), max(complete, default=version)
+
+    def read(self, parts: list[str] | None = None, upto: int | None = None) -> DataFrame | None:
+        """The current rows (without `part_col`), optionally of some partitions, or as of version `upto`.
 
         Partitions are read per version from the version's root with a
         filter on the partition column, so Spark prunes the partition folders
         itself instead of being handed one path per partition.
         """
-        owner = self.current()
+        owner = self.current(upto)
         live = {p: n for p, n in owner.items() if p in self._present_of.get(n, set())}
         if not live:
             return None

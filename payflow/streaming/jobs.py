@@ -14,7 +14,9 @@ folder that keeps receiving files.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,16 @@ from payflow.plans.common import use_utc
 from payflow.plans.insights import is_failed, volume_or_zero
 from payflow.operators.sessions import session_summary
 from payflow.schemas import CLIENTS, EVENTS, RETRIES
-from payflow.sources.raw import raw_table_path, read_raw
-from payflow.sources.tables import BatchSink, PartitionedVersions, run_id, workspace_dir
-from payflow.streaming.upsert import CleanState, Published, run_until_caught_up
+from payflow.sources.raw import landed_path, raw_table_path, read_raw
+from payflow.sources.tables import (
+    BatchSink,
+    PartitionedVersions,
+    content_fingerprint,
+    is_folder,
+    path_exists,
+    workspace_dir,
+)
+from payflow.streaming.upsert import CleanState, Published, Refreshed, run_until_caught_up
 
 ENRICHED_COLUMNS = [
     "retry_id",
@@ -45,17 +54,26 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def _run_base(spark: SparkSession, name: str) -> str:
-    return os.path.join(workspace_dir(spark), "streams", f"{name}-{run_id()}")
+def _run_base(spark: SparkSession, name: str, raw_dir: str) -> str:
+    """Folder of a job's state and checkpoints: the same for each run over the same landing tables.
+
+    Tables that are single files can't grow, so a replaced file starts anew; landing folders go on.
+    """
+    paths = [landed_path(spark, raw_table_path(raw_dir, t)) for t in (EVENTS, RETRIES)]
+    files = [p for p in paths if path_exists(spark, p) and not is_folder(spark, p)]
+    key = hashlib.sha256("|".join([*paths, content_fingerprint(spark, files)]).encode()).hexdigest()[:16]
+    return os.path.join(workspace_dir(spark), "streams", f"{name}-{key}")
 
 
 def _stream_into(
     spark: SparkSession, raw_path: str, state: CleanState, base: str, refresh=None, max_files: int | None = None
 ) -> None:
+    refreshed = Refreshed(state, base)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = state.merge(batch)
+        state.merge(batch)
         if refresh is not None:
-            refresh(touched)
+            refreshed.follow(refresh)
 
     checkpoint = os.path.join(base, f"checkpoint_{state.table}")
     run_until_caught_up(spark, raw_path, state.table, checkpoint, on_batch, max_files)
@@ -69,12 +87,12 @@ def clean_events_stream(spark: SparkSession, events_path: str, base: str, max_fi
     use_utc(spark)
     state = CleanState(spark, base, EVENTS)
     _stream_into(spark, events_path, state, base, max_files=max_files)
-    return state.clean()
+    return state.clean_or_empty()
 
 
 def streaming_clean_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep the clean events table current as raw event messages stream in."""
-    return clean_events_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "clean_events"))
+    return clean_events_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "clean_events", raw_dir))
 
 
 # --- retry enrichment --------------------------------------------------------
@@ -104,13 +122,13 @@ def retry_enrichment_stream(
     events, retries = CleanState(spark, base, EVENTS), CleanState(spark, base, RETRIES)
     out = PartitionedVersions(spark, os.path.join(base, "enriched_retries"), "retry_date")
 
-    def rejoin(dates: list[str]) -> None:
+    def rejoin(dates: list[str], before: int = 0) -> None:
         if not dates:
             return
         rows = enrich_retries(events.clean_or_empty(), retries.clean_or_empty(dates))
         out.write(rows.withColumn("retry_date", F.date_format("retry_time", "yyyy-MM-dd")), dates)
 
-    def after_events(touched: list[str]) -> None:
+    def after_events(touched: list[str], before: int) -> None:
         # Stored winners, valid or not: an event that became invalid must drop its retries' rows.
         stored = events.store.read(touched)
         if stored is None:
@@ -130,7 +148,7 @@ def retry_enrichment_stream(
 def streaming_retry_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Enriched retries (client, type, event status and creation time) from both streams."""
     return retry_enrichment_stream(
-        spark, raw_table_path(raw_dir, EVENTS), raw_table_path(raw_dir, RETRIES), _run_base(spark, "enrichment")
+        spark, raw_table_path(raw_dir, EVENTS), raw_table_path(raw_dir, RETRIES), _run_base(spark, "enrichment", raw_dir)
     )
 
 
@@ -163,11 +181,12 @@ def client_sessions_of(events: DataFrame) -> DataFrame:
 
 def _derived_from_events(spark: SparkSession, raw_dir: str, name: str, derive) -> DataFrame:
     use_utc(spark)
-    base = _run_base(spark, name)
+    base = _run_base(spark, name, raw_dir)
     state = CleanState(spark, base, EVENTS)
     out = Published(spark, base, name)
-    _stream_into(spark, raw_table_path(raw_dir, EVENTS), state, base, lambda touched: out.publish(derive(state.clean())))
-    return out.read()
+    _stream_into(spark, raw_table_path(raw_dir, EVENTS), state, base, lambda *_: out.publish(derive(state.clean_or_empty())))
+    rows = out.read()
+    return rows if rows is not None else derive(state.clean_or_empty())
 
 
 def failure_alerts_stream(spark: SparkSession, events_path: str, base: str, max_files: int | None = None) -> DataFrame:
@@ -181,8 +200,8 @@ def failure_alerts_stream(spark: SparkSession, events_path: str, base: str, max_
     state = CleanState(spark, base, EVENTS)
     alerts = PartitionedVersions(spark, os.path.join(base, "failure_alerts"), "alert_date")
 
-    def refresh(touched: list[str]) -> None:
-        events = state.clean(touched)
+    def refresh(touched: list[str], before: int) -> None:
+        events = state.clean_or_empty(touched)
         found = failure_alerts(events).withColumn("alert_date", F.date_format("window_start", "yyyy-MM-dd"))
         alerts.write(found, touched)
 
@@ -196,7 +215,7 @@ def failure_alerts_stream(spark: SparkSession, events_path: str, base: str, max_
 
 def streaming_failure_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Alerts for clients with five or more failed payments in a 15-minute window."""
-    return failure_alerts_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "failure_alerts"))
+    return failure_alerts_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "failure_alerts", raw_dir))
 
 
 def streaming_client_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -209,18 +228,17 @@ def streaming_client_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _derived_from_both(spark: SparkSession, raw_dir: str, name: str, derive) -> DataFrame:
     use_utc(spark)
-    base = _run_base(spark, name)
+    base = _run_base(spark, name, raw_dir)
     events, retries = CleanState(spark, base, EVENTS), CleanState(spark, base, RETRIES)
     out = Published(spark, base, name)
 
-    def refresh(touched: list[str]) -> None:
-        ev, rt = events.clean(), retries.clean()
-        if ev is not None and rt is not None:
-            out.publish(derive(ev, rt))
+    def refresh(*_) -> None:
+        out.publish(derive(events.clean_or_empty(), retries.clean_or_empty()))
 
     _stream_into(spark, raw_table_path(raw_dir, EVENTS), events, base, refresh)
     _stream_into(spark, raw_table_path(raw_dir, RETRIES), retries, base, refresh)
-    return out.read()
+    rows = out.read()
+    return rows if rows is not None else derive(events.clean_or_empty(), retries.clean_or_empty())
 
 
 def event_time_series_stream(
@@ -246,16 +264,18 @@ def event_time_series_stream(
         rows = rep.event_time_series(ev, rt).withColumn("series_date", day)
         series.write(rows.filter(F.col("series_date").isin(dates)), dates)
 
-    def after_events(touched: list[str]) -> None:
+    def after_events(touched: list[str], before: int) -> None:
         recompute(touched)
 
-    def after_retries(touched: list[str]) -> None:
-        # Stored winners, valid or not: a retry that became invalid changes its event's hour too.
-        stored = retries.store.read(touched)
-        if stored is None:
+    def after_retries(touched: list[str], before: int) -> None:
+        # Stored winners, valid or not: a retry that became invalid changes its event's hour too. Those from
+        # before count as well: an earlier copy may name another event, which then is no longer retried.
+        stored = [s for s in (retries.store.read(touched), retries.store.read(touched, upto=before)) if s is not None]
+        if not stored:
             recompute(touched)
             return
-        refs = stored.select(F.col("original_event_id").alias("event_id")).distinct()
+        named = reduce(DataFrame.union, [s.select(F.col("original_event_id").alias("event_id")) for s in stored])
+        refs = named.distinct()
         referenced = events.clean_or_empty().join(refs, "event_id", "left_semi").select(
             F.date_format("created_at", "yyyy-MM-dd").alias("d")
         )
@@ -271,7 +291,7 @@ def event_time_series_stream(
 def streaming_event_time_series(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The hourly report maintained from the event and retry streams."""
     return event_time_series_stream(
-        spark, raw_table_path(raw_dir, EVENTS), raw_table_path(raw_dir, RETRIES), _run_base(spark, "event_time_series")
+        spark, raw_table_path(raw_dir, EVENTS), raw_table_path(raw_dir, RETRIES), _run_base(spark, "event_time_series", raw_dir)
     )
 
 
@@ -329,4 +349,4 @@ def late_rows_stream(spark: SparkSession, events_path: str, base: str, max_files
 
 def streaming_late_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw event rows more than one hour behind the stream's event-time progress."""
-    return late_rows_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "late_rows"))
+    return late_rows_stream(spark, raw_table_path(raw_dir, EVENTS), _run_base(spark, "late_rows", raw_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
 from payflow.schemas import CLEAN_SCHEMAS
-from payflow.sources.tables import PartitionedVersions, VersionedTable
+from payflow.sources.tables import PartitionedVersions, VersionedTable, list_subdirs, write_text_file
 from payflow.streaming.source import raw_stream
 
 
@@ -70,6 +70,29 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
+class Refreshed:
+    """How far an output has followed a state: the state's version at the last finished refresh.
+
+    A batch whose merge was stored but whose refresh was cut short is not forgotten: the next refresh starts
+    from the same version and covers the partitions that both batches touched.
+    """
+
+    def __init__(self, state: CleanState, base: str):
+        self.state = state
+        self.base = os.path.join(base, f"refreshed_{state.table}")
+
+    def version(self) -> int:
+        return max((int(name) for name in list_subdirs(self.state.spark, self.base)), default=0)
+
+    def follow(self, refresh: Callable[[list[str], int], None]) -> None:
+        """Call `refresh` with the touched partitions and the version before, if the state has moved on."""
+        before = self.version()
+        touched, latest = self.state.store.touched_since(before)
+        if latest > before:
+            refresh(touched, before)
+            write_text_file(self.state.spark, f"{self.base}/{latest}/done", "")
+
+
 class Published:
     """A derived output republished as a new version after each batch."""
 

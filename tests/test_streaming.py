@@ -126,3 +126,93 @@ def test_failure_alerts_follow_late_resends(spark):
     after_late = jobs.failure_alerts_stream(spark, folder, base, max_files=1).collect()
     # e0 now comes from its earlier, completed copy at 09:59, outside the window: five failures remain.
     assert [(r.window_start, r.events, r.failed_events) for r in after_late] == [(t0, 5, 5)]
+
+
+RAW_RETRIES = "retry_id string, original_event_id string, retry_attempt string, retry_status string, retry_time string, ingested_at timestamp"
+
+
+def made_up_event(i, created, ingested, status="failed"):
+    return (f"e{i}", "C1", "pay_in", "5.00", "USD", status, None, "CO", "CO", created, None, ingested)
+
+
+def land(spark, rows, schema, folder, name):
+    """One delivery of made-up rows as a file of its own."""
+    staged = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), name)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+    os.makedirs(folder, exist_ok=True)
+    part = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.link(os.path.join(staged, part), os.path.join(folder, f"{name}.parquet"))
+
+
+@pytest.fixture()
+def raw_event_schema(spark):
+    return spark.read.parquet(raw_table_path(data_dir(SCALE), EVENTS)).schema
+
+
+def test_tables_behind_a_uri_are_read(spark):
+    rows = jobs.streaming_clean_events(spark, "file:" + data_dir(SCALE)).count()
+    assert rows == jobs.streaming_clean_events(spark, data_dir(SCALE)).count() > 0
+
+
+def test_an_earlier_copy_that_names_another_event_frees_the_old_one(spark, raw_event_schema, tmp_path):
+    import datetime as dt
+
+    from payflow.operators import reports as rep
+    from payflow.operators.cleaning import clean_events, clean_retries
+
+    t = dt.datetime(2025, 1, 9)
+    ids = [f"{i:08d}-0000-4000-8000-000000000000" for i in range(3)]
+    events = [(i, *made_up_event(0, f"2025-01-0{d} 10:00:00", t)[1:]) for i, d in zip(ids, (1, 3, 5))]
+    ev, rt, base = (str(tmp_path / n) for n in ("events", "retries", "state"))
+    land(spark, events, raw_event_schema, ev, "a")
+    first = [(ids[2], ids[0], "1", "success", "2025-01-06 12:00:00", t)]
+    earlier = [(ids[2], ids[1], "1", "success", "2025-01-06 11:00:00", t)]
+    land(spark, first, RAW_RETRIES, rt, "a")
+    jobs.event_time_series_stream(spark, ev, rt, base)
+    land(spark, earlier, RAW_RETRIES, rt, "b")
+    got = jobs.event_time_series_stream(spark, ev, rt, base)
+    raw = [conform_raw(spark.read.parquet(p), n) for p, n in ((ev, EVENTS), (rt, RETRIES))]
+    assert sorted(got.collect()) == sorted(rep.event_time_series(clean_events(raw[0]), clean_retries(raw[1])).collect())
+    assert {r.transaction_date.day: r.events_with_retries for r in got.collect()} == {1: 0, 3: 1, 5: 0}
+
+
+def test_a_stop_between_merge_and_refresh_loses_no_date(spark, raw_event_schema, tmp_path, monkeypatch):
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 9)
+    ev, base = str(tmp_path / "events"), str(tmp_path / "state")
+    land(spark, [made_up_event(i, f"2025-01-03 10:0{i}:00", t) for i in range(5)], raw_event_schema, ev, "a")
+    assert jobs.failure_alerts_stream(spark, ev, base).count() == 1
+    land(spark, [made_up_event(0, "2025-01-01 10:00:00", t)], raw_event_schema, ev, "b")  # e0 moves to another date
+    whole = jobs.failure_alerts
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "failure_alerts", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.failure_alerts_stream(spark, ev, base)
+    monkeypatch.setattr(jobs, "failure_alerts", whole)
+    assert jobs.failure_alerts_stream(spark, ev, base).count() == 0
+
+
+def test_jobs_answer_empty_tables(spark, tmp_path):
+    from payflow.plans import pipeline
+
+    folder = str(tmp_path / "tables")
+    for name in ("client_accounts", "payment_events", "retry_logs"):
+        spark.read.parquet(f"{data_dir(SCALE)}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.streaming_clean_events, jobs.streaming_client_summary, jobs.streaming_event_time_series, jobs.streaming_failure_alerts,
+                jobs.streaming_client_sessions, jobs.streaming_retry_enrichment, jobs.streaming_late_rows,
+                pipeline.incremental_events_merge, pipeline.incremental_retries_merge, pipeline.event_date_partitions):
+        assert job(spark, folder).collect() == [], job.__name__
+
+
+def test_merges_update_the_stored_clean_table(spark):
+    from payflow.plans import pipeline
+    from payflow.plans.cleaning import read_clean_table
+    from payflow.sources.tables import workspace_dir
+
+    merged = sorted(pipeline.incremental_events_merge(spark, data_dir(SCALE)).collect())
+    assert merged == sorted(read_clean_table(spark, EVENTS, workspace_dir(spark)).collect())
+    assert merged == sorted(pipeline.incremental_events_merge(spark, data_dir(SCALE)).collect())
