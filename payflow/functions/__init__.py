@@ -1,6 +1,6 @@
 """Column expressions: text, time, number and identifier rules."""
 
-from payflow.functions.ids import is_uuid
+from payflow.functions.ids import canonical_uuid, is_uuid
 from payflow.functions.numbers import (
     AMOUNT_TYPE,
     parse_amount,
@@ -30,6 +30,7 @@ __all__ = [
     "AMOUNT_TYPE",
     "NULL_TOKENS",
     "WHITESPACE_CLASS",
+    "canonical_uuid",
     "clean_company_name",
     "enum",
     "fixed_code",

@@ -22,6 +22,7 @@ RETRY_TOTALS = [
     "first_retry_time",
     "first_success_time",
     "last_retry_time",
+    "last_retry_status",
 ]
 
 
@@ -36,6 +37,7 @@ def retries_per_event(retries: DataFrame) -> DataFrame:
         F.min("retry_time").alias("first_retry_time"),
         F.min(F.when(success, F.col("retry_time"))).alias("first_success_time"),
         F.max("retry_time").alias("last_retry_time"),
+        F.max_by("retry_status", F.struct("retry_time", "retry_id")).alias("last_retry_status"),
     )
 
 

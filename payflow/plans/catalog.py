@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.plans import cleaning, forecast, insights, models, monitoring, pipeline, quality, reports, sketches
+from payflow.plans import cleaning, exports, forecast, insights, models, monitoring, pipeline, quality, reports, sketches
 from payflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -91,6 +91,10 @@ JOBS: dict[str, Job] = {
     "client_status_drift": monitoring.client_status_drift,
     "client_currency_exposure": monitoring.client_currency_exposure,
     "error_code_by_corridor": monitoring.error_code_by_corridor,
+    "payment_facts": exports.payment_facts,
+    "payout_funding_need": exports.payout_funding_need,
+    "clean_events_change_feed": exports.clean_events_change_feed,
+    "id_repair_impact": exports.id_repair_impact,
     "materialize_report": pipeline.materialize_report,
     "materialize_all_reports": pipeline.materialize_all_reports,
     "sql_over_clean_tables": pipeline.sql_over_clean_tables,

@@ -178,10 +178,10 @@ BATCH_CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 
 
 def incremental_merge(spark: SparkSession, raw_dir: str, table: str, cutoff=BATCH_CUTOFF) -> DataFrame:
-    """Clean and store the rows that arrived before `cutoff`, then upsert the later ones into the stored table.
+    """Upsert the rows that arrived before `cutoff`, then the later ones, into the stored clean table.
 
     The winning copy of each key is kept beside the clean table, in a state partitioned by date; a merge
-    rewrites the dates it touches there and publishes the clean table that follows from it. The state belongs
+    rewrites the dates it touches there, and the clean table that follows is published. The state belongs
     to its input, and merging a batch again changes nothing, so a run that was stopped is simply repeated.
     """
     use_utc(spark)
@@ -192,10 +192,9 @@ def incremental_merge(spark: SparkSession, raw_dir: str, table: str, cutoff=BATC
     early = F.coalesce(F.col("ingested_at") < F.lit(cutoff), F.lit(False))
     for batch in (raw.filter(early), raw.filter(~early)):
         merge_batch(store, batch, table)
-        state = store.read()
-        clean = spark.createDataFrame([], CLEAN_SCHEMAS[table]) if state is None else clean_from_state(state, table)
-        written = write_clean_table(spark, clean, table, base)
-    return written
+    state = store.read()
+    clean = spark.createDataFrame([], CLEAN_SCHEMAS[table]) if state is None else clean_from_state(state, table)
+    return write_clean_table(spark, clean, table, base)
 
 
 def incremental_events_merge(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from payflow.plans.common import clean_layer
 from payflow.sources.tables import VersionedTable, workspace_dir, write_csv
 
 
-def _published(report: DataFrame, name: str, order: list[Column]) -> DataFrame:
+def published(report: DataFrame, name: str, order: list[Column]) -> DataFrame:
     """Store the report once, write it as ordered CSV from there and return the stored rows."""
     base = workspace_dir(report.sparkSession)
     store = VersionedTable(report.sparkSession, os.path.join(base, "report_rows", name))
@@ -26,13 +26,13 @@ def client_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-client report of volume, status mix, failure, completion delay and retries, also written as CSV."""
     clients, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
     order = rep.sort_client_summary()
-    return _published(rep.client_summary(clients, events, retries), "client_summary", order)
+    return published(rep.client_summary(clients, events, retries), "client_summary", order)
 
 
 def event_time_series(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hourly report of volume, direction, status and retries by UTC creation hour, also written as CSV."""
     _, events, retries = clean_layer(spark, raw_dir).tables_with_totals()
-    return _published(rep.event_time_series(events, retries), "event_time_series", [F.col("timestamp").asc()])
+    return published(rep.event_time_series(events, retries), "event_time_series", [F.col("timestamp").asc()])
 
 
 def daily_series(spark: SparkSession, raw_dir: str) -> DataFrame:
