@@ -25,6 +25,10 @@ from payflow.schemas import (
 from payflow.sources.tables import path_exists
 
 
+# Set to "false" where no CSV value holds a newline: large CSV files are then read by many tasks.
+NEWLINES_CONF = "spark.payflow.csvValuesWithNewlines"
+
+
 class MissingColumnsError(ValueError):
     """A raw table lacks columns that the cleaning jobs need."""
 
@@ -40,12 +44,12 @@ def landed_path(spark: SparkSession, path: str) -> str:
     return as_csv if as_csv != path and not path_exists(spark, path) and path_exists(spark, as_csv) else path
 
 
-def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline_csv: bool = True) -> DataFrame:
+def read_any(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Open a Parquet or CSV table without reading its rows.
 
     CSV is read by header with every column as text. Quoted values may hold
-    newlines, so each file is a single split; tables known to have none are
-    split further with `multiline_csv=False`.
+    newlines, so each file is a single split, unless the session says that
+    there are none (see `NEWLINES_CONF`).
     """
     path = path if fmt else landed_path(spark, path)
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
@@ -53,7 +57,7 @@ def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline_c
         return (
             spark.read.option("header", True)
             .option("escape", '"')
-            .option("multiLine", multiline_csv)
+            .option("multiLine", spark.conf.get(NEWLINES_CONF, "true"))
             .option("inferSchema", False)
             .csv(path)
         )

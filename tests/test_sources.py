@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from payflow.schemas import CLIENTS
-from payflow.sources.raw import read_raw
+from payflow.sources.raw import read_any, read_raw
 
 
 def test_csv_by_name_with_quotes_and_tokens(spark):
@@ -25,3 +25,17 @@ def test_csv_by_name_with_quotes_and_tokens(spark):
     assert rows["C2"].notes == "NA" and rows["C2"].contract_tier == "N/A"
     assert rows["C2"].client_name is None and rows["C2"].sector is None and rows["C2"].sign_up_date is None
     assert rows["C3"].notes == "None" and rows["C3"].client_name is None and rows["C3"].sector is None
+
+
+def test_csv_without_newlines_is_split(spark, tmp_path):
+    path = str(tmp_path / "retries.csv")
+    spark.range(20_000).selectExpr("id", "repeat('x', 40) as text").coalesce(1).write.option("header", True).csv(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert read_any(spark, path).rdd.getNumPartitions() == 1
+        spark.conf.set("spark.payflow.csvValuesWithNewlines", "false")
+        split = read_any(spark, path)
+        assert split.rdd.getNumPartitions() > 5 and split.distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.payflow.csvValuesWithNewlines")
