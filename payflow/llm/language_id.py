@@ -100,6 +100,8 @@ class LanguageProfiles:
 
         A text's n-grams are ranked by frequency among those that any profile holds; others would lie
         equally far from all. An n-gram that a profile lacks counts as out of place by the profile's size.
+        Of languages equally near, the first by name is taken, with a confidence of 0; so is a text in a script
+        that no profile knows.
         """
         codes, owner, has_letter = ngram_codes(texts)
         if not self.names:
@@ -116,7 +118,7 @@ class LanguageProfiles:
         best = distance.argmin(1)
         near = np.sort(distance, axis=1)
         following = near[:, 1] if len(self.names) > 1 else near[:, 0] + 1
-        score = np.where(has_letter, 1 - near[:, 0] / np.maximum(following, 1), 0.0)
+        score = np.where(has_letter & top.any(1), 1 - near[:, 0] / np.maximum(following, 1), 0.0)
         return [self.names[b] if h else UNKNOWN for b, h in zip(best, has_letter)], np.clip(score, 0, 1)
 
 

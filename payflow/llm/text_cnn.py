@@ -28,18 +28,20 @@ class TextCNN:
         out = [np.zeros(0)]
         for i, j in passes(offsets, 300_000):
             pooled, _, _ = self._pooled(symbols[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], tables)
-            out.append(np.hstack([*pooled, np.ones((j - i, 1))]) @ self.dense)
+            out.append((np.hstack([*pooled, np.ones((j - i, 1))]) * self.dense).sum(1))  # row by row, whatever the batch
         return np.concatenate(out)
 
     def _pooled(self, symbols: np.ndarray, offsets: np.ndarray, tables: dict[int, np.ndarray], where: bool = False):
-        flat, starts = padded(symbols, offsets, max(self.filters))
+        width = max(self.filters)
+        flat, starts = padded(symbols, offsets, width)
         pooled, places = [], []
         for w, table in tables.items():
             n = len(flat) - w + 1
             response = table[0][flat[:n]]
             for j in range(1, w):
                 response += table[j][flat[j : n + j]]
-            most = np.maximum.reduceat(response, starts)
+            ends = starts + np.diff(offsets) + width - w + 1  # later windows would reach into the next sequence
+            most = np.maximum.reduceat(response, np.stack([starts, ends], 1).ravel())[::2]
             pooled.append(np.maximum(most, 0))
             if where:
                 owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
