@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,7 @@ FUNCTION_WORDS = {
     "es": "el los las y del por una para con es se lo como más su al",
 }
 SYMBOL_BITS = 17
+_SAMPLE = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.int64())])
 #: Bytes of a stem, which inflected forms and compounds share; small samples hold few of them each.
 STEM = 5
 
@@ -84,37 +87,49 @@ class ToxicityModel:
         return out
 
 
+def _fit(texts: pa.Array, labels: np.ndarray, odds: float) -> ToxicityModel:
+    """Train on four fifths of the texts and calibrate on the others; `odds` are those of a toxic text in the corpus."""
+    sequences = _sequences(texts)
+    symbols, words = np.concatenate([np.zeros(0, np.int64), *sequences]), np.cumsum([0, *map(len, sequences)])
+    held = np.arange(len(texts)) % 5 == 0
+    network = text_cnn.fit([s for s, h in zip(sequences, held) if not h], labels[~held], 2**SYMBOL_BITS + 1, (1, 2, 3), epochs=8)
+    scales = np.tile([1.0, 0.0], (len(FUNCTION_WORDS) + 1, 1))
+    if 0 < labels[held].sum() < held.sum():
+        logits = network.logits(symbols, words, network.tables())
+        share = labels[held].mean()
+        shift = np.log(odds) - np.log(share / (1 - share))  # the sample holds more toxic texts than the corpus
+        scales[:] = text_cnn.calibrate(logits[held], labels[held])
+        language = _languages(symbols, words, _language_table())
+        for k in range(len(scales)):
+            own = held & (language == k)
+            if min(labels[own].sum(), (1 - labels[own]).sum()) >= 20:
+                scales[k] = text_cnn.calibrate(logits[own], labels[own])
+        scales[:, 1] += shift
+    return ToxicityModel(network, scales)
+
+
 def train(documents: DataFrame, labels: DataFrame, max_rows: int = 5000, max_chars: int = 20_000) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic) and the texts of `documents` (doc_id, text).
 
-    The driver receives a bounded sample: at most `max_rows` labelled documents of up to `max_chars`
+    One task receives a bounded sample: at most `max_rows` labelled documents of up to `max_chars`
     characters, half of them toxic if there are enough, chosen by a hash of their id. A fifth of them
-    only serves to calibrate. Null labels, ids and texts are left out. Without examples of both classes,
-    the scores are constant.
+    only serves to calibrate. The driver gets the model alone. Null labels, ids and texts are left out.
+    Without examples of both classes, the scores are constant.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    odds = totals.get(1, 0) / max(1, totals.get(0, 0))
     halves = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2) for c in (0, 1)]
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-    sample = texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
-    labels_ = sample["toxic"].to_numpy(np.int64)
-    sequences = _sequences(pa.array(sample["text"], pa.string()))
-    symbols, words = np.concatenate([np.zeros(0, np.int64), *sequences]), np.cumsum([0, *map(len, sequences)])
-    held = np.arange(len(sample)) % 5 == 0
-    network = text_cnn.fit([s for s, h in zip(sequences, held) if not h], labels_[~held], 2**SYMBOL_BITS + 1, (1, 2, 3), epochs=8)
-    scales = np.tile([1.0, 0.0], (len(FUNCTION_WORDS) + 1, 1))
-    if 0 < labels_[held].sum() < held.sum():
-        logits = network.logits(symbols, words, network.tables())
-        share = labels_[held].mean()
-        shift = np.log(totals[1] / totals[0]) - np.log(share / (1 - share))  # the sample holds more toxic texts than the corpus
-        scales[:] = text_cnn.calibrate(logits[held], labels_[held])
-        language = _languages(symbols, words, _language_table())
-        for k in range(len(scales)):
-            own = held & (language == k)
-            if min(labels_[own].sum(), (1 - labels_[own]).sum()) >= 20:
-                scales[k] = text_cnn.calibrate(logits[own], labels_[own])
-        scales[:, 1] += shift
-    return ToxicityModel(network, scales)
+    sample = texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("long"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, _SAMPLE).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+        model = _fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), odds)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((model.network, model.scales))], pa.binary())], ["model"])
+
+    trained = sample.repartition(1).mapInArrow(fit, "model binary").collect()
+    return ToxicityModel(*pickle.loads(trained[0]["model"])) if trained else _fit(pa.array([], pa.string()), np.zeros(0, np.int64), odds)
 
 
 def scorer(spark: SparkSession, model: ToxicityModel):
