@@ -70,17 +70,20 @@ def fit(sequences: list[np.ndarray], labels: np.ndarray, symbols: int, widths: t
     same end, each time a share `hidden` of the symbols is hidden, and weights shrink by `decay`.
     """
     random = np.random.default_rng(seed)
-    model = TextCNN(random.normal(0, 0.3, (symbols, size)), {w: random.normal(0, (w * size) ** -0.5, (w, size, filters)) for w in widths},
-                    np.append(random.normal(0, 0.1, len(widths) * filters), 0.0))
     seen = np.zeros(symbols, np.int64)
     for sequence in sequences:
         seen[np.unique(sequence)] += 1
-    rare = seen < least_seen
-    sequences = [np.where(rare[s], 0, s) for s in sequences]
+    common = np.union1d([0], np.flatnonzero(seen >= least_seen))  # only these are trained
+    number = np.zeros(symbols, np.int64)
+    number[common] = np.arange(len(common))
+    sequences = [number[s] for s in sequences]
+    model = TextCNN(random.normal(0, 0.3, (len(common), size)), {w: random.normal(0, (w * size) ** -0.5, (w, size, filters)) for w in widths},
+                    np.append(random.normal(0, 0.1, len(widths) * filters), 0.0))
     positive = int(labels.sum())
     if not 0 < positive < len(labels):
         model.dense[:] = 0
         model.dense[-1] = 5 if positive else -5
+        model.embedding = model.embedding[number]
         return model
     weight = np.where(labels == 1, 0.5 / positive, 0.5 / (len(labels) - positive)) * len(labels)
     parameters = [model.embedding, *model.filters.values(), model.dense]
@@ -97,7 +100,7 @@ def fit(sequences: list[np.ndarray], labels: np.ndarray, symbols: int, widths: t
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= rate * (1 - epoch / epochs) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    model.embedding[rare] = model.embedding[0]
+    model.embedding = model.embedding[number]
     return model
 
 
