@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payflow.llm import cover_tree, decontaminate, jaccard_join, language_id, license_scan, packing, secret_scan, suffix_dedup, text_cnn, toxicity, url_filter
@@ -174,6 +175,17 @@ def test_secrets(spark):
     assert clean == {0: 'a [secret]" b', 1: "PASSWD:xy", 2: "[secret] [secret]", 3: "[secret]", 4: None, 5: ""}
 
 
+def test_secret_network_learns_from_every_finding(spark):
+    # made-up keys and long words
+    key, word = F.sha2(F.concat(F.lit("k"), "id"), 256), F.translate(F.sha2(F.concat(F.lit("w"), "id"), 256), "0123456789abcdef", "aeioulnrstaeioul")
+    texts = spark.range(9000).select(F.concat(F.lit("token = "), F.substring(key, 1, 32), F.lit(" of "), F.substring(word, 1, 32)).alias("text"))
+    findings = secret_scan.pattern_findings(texts)
+    assert {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()} == {0: 9000, 1: 9000}
+    model = secret_scan.train(findings)
+    assert model.precision > 0.9
+    assert model.spans("see " + "Ab3dE6" * 5) and not model.spans("see " + "aeroline" * 4)
+
+
 def test_secret_network_learns():
     rng = random.Random(2)
     key, word = "abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789", "aeioulnrst"
