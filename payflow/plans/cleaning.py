@@ -24,20 +24,27 @@ def clean_table_path(base: str, table: str) -> str:
     return os.path.join(base, "clean", table)
 
 
+def by_date(dated: DataFrame) -> DataFrame:
+    """Rows of a date side by side, so that writing by date gives few large files.
+
+    Adaptive execution splits busy dates over several tasks. Unlike range partitions, this needs no sample
+    of the rows, for which their cleaning would run twice.
+    """
+    return dated.hint("rebalance", EVENT_DATE)
+
+
 def write_clean_table(spark: SparkSession, clean: DataFrame, table: str, base: str) -> DataFrame:
     """Publish the next version of one clean table below `base` and return it as written.
 
     Tables returned earlier stay readable, and a write that fails changes nothing.
 
     Events are partitioned by UTC creation date, so date filters prune files.
-    They are range-partitioned on (date, event_id) first: each task then holds
-    a contiguous slice of dates and writes a few large files instead of one
-    small file per date, and a busy date is still split over several tasks.
+    Each date's rows are brought together first (see `by_date`).
     """
     store = VersionedTable(spark, clean_table_path(base, table))
     if table == EVENTS:
         dated = clean.withColumn(EVENT_DATE, F.to_date("created_at"))
-        store.write_next(dated.repartitionByRange(F.col(EVENT_DATE), F.col("event_id")), [EVENT_DATE])
+        store.write_next(by_date(dated), [EVENT_DATE])
     else:
         store.write_next(clean)
     return read_clean_table(spark, table, base)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payflow.operators import reports as rep
 from payflow.operators.incremental import STATE_PART, clean_from_state, merge_batch
-from payflow.plans.cleaning import EVENT_DATE, clean_one_table, clean_table_path, read_clean_table, write_clean_table
+from payflow.plans.cleaning import EVENT_DATE, by_date, clean_one_table, clean_table_path, read_clean_table, write_clean_table
 from payflow.plans.common import clean_layer, use_utc
 from payflow.operators import quality as q
 from payflow.schemas import CLEAN_SCHEMAS, CLIENTS, EVENTS, RETRIES
@@ -159,8 +159,7 @@ def event_date_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, events, _ = clean_layer(spark, raw_dir).tables()
     path = os.path.join(workspace_dir(spark), "event_partitions", "events")
     dated = events.withColumn(EVENT_DATE, F.to_date("created_at"))
-    ranged = dated.repartitionByRange(F.col(EVENT_DATE), F.col("event_id"))
-    write_table(ranged, path, partition_by=[EVENT_DATE], replace_partitions_only=True)
+    write_table(by_date(dated), path, partition_by=[EVENT_DATE], replace_partitions_only=True)
     written = spark.read.schema(dated.schema).parquet(path)
     dates = dated.select(EVENT_DATE).distinct()
     return (
