@@ -185,7 +185,7 @@ def client_segments(spark: SparkSession, raw_dir: str, k: int = 4, seed: int = 7
         F.col("pay_in_ratio"),
         F.col("fail_rate"),
         F.coalesce("retry_rate", F.lit(0.0)).alias("retry_rate"),
-    )
+    ).checkpoint()  # a row per client, which scaling, clustering and the result read again
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)
