@@ -34,13 +34,14 @@ def _log_amount() -> Column:
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in categorical]
+    # One indexer for all columns reads the training rows once.
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}__i" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}__i" for c in categorical], outputCols=[f"{c}__v" for c in categorical], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}__v" for c in categorical] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def _model_dir(spark: SparkSession, name: str) -> str:

@@ -1,9 +1,11 @@
 """How the clean tables are written: rows are exchanged once and never sampled first."""
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from payflow.plans.cleaning import write_clean_table
 from payflow.plans.common import clean_layer
+from payflow.plans.models import _classifier
 from payflow.schemas import CLIENTS, EVENT_DATE, EVENTS, LANDING_COLUMNS, RAW_COLUMNS, RETRIES
 from payflow.sources.raw import raw_table_path
 from payflow.sources.tables import VersionedTable
@@ -31,3 +33,8 @@ def test_events_are_not_sampled_before_writing(spark, monkeypatch, tmp_path):
     written = write_clean_table(spark, events, EVENTS, str(tmp_path / "out"))
     assert written.count() == 5 and EVENT_DATE not in written.columns
     assert len(plans) == 4 and not [p for p in plans if "rangepartitioning" in p]
+
+
+def test_one_indexer_reads_all_categories(spark):
+    stages = _classifier(["a", "b", "c"], ["x"], "label").getStages()
+    assert [s.getInputCols() for s in stages if isinstance(s, StringIndexer)] == [["a", "b", "c"]]
