@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payflow.llm import cover_tree, decontaminate, jaccard_join, language_id, license_scan, packing, secret_scan, suffix_dedup, text_cnn, toxicity, url_filter
+from payflow.llm.common import utf8
 from payflow.llm.components import components
 from payflow.llm.induced_sort import sort_suffixes
 
@@ -225,6 +226,20 @@ def test_urls(spark):
     assert got == {0: ("shop.com/en/", "block"), 1: ("com/", "allow"), 2: (None, "block"), 3: ("com/", "allow"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow")}
 
 
+def test_compared_texts_are_smaller_than_their_sets(spark):
+    text = " ".join(random.Random(3).choices("river stone garden window bread music paper winter".split(), k=600))
+    packed = jaccard_join._compared_texts(spark.createDataFrame([(1, text), (2, None)], "id long, text string"), 4).collect()
+    (shingles,) = jaccard_join.shingle_sets(*utf8(pa.array([text])), 4)
+    assert len(packed) == 2 and max(len(r.packed) for r in packed) < shingles.nbytes / 4
+
+
+def test_toxicity_model_builds_tables_only_to_score():
+    symbols = 2**toxicity.SYMBOL_BITS + 1
+    model = toxicity.ToxicityModel(text_cnn.constant(symbols, (1, 2, 3), True), np.ones((len(toxicity.FUNCTION_WORDS) + 1, 2)))
+    assert not {"tables", "languages"} & vars(model).keys()
+    assert model.scores(pa.array(["a text", None])).min() > 0.5
+
+
 def test_toxicity_tells_words_with_one_stem_apart():
     # made-up texts
     texts = [f"{a} {b}" for a in ("they", "we", "you") for b in ("worthless", "worth")] * 20
