@@ -47,6 +47,12 @@ def test_deduplication_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_rows_are_dealt_over_tasks_before_copies_are_sorted(spark):
+    plan = clean_layer(spark, data_dir("sf0.001")).events.clean._jdf.queryExecution().sparkPlan().toString()
+    below_first_sort = plan[plan.rindex("Partial") :]
+    assert "REPARTITION_BY_COL" in below_first_sort
+
+
 def test_clean_events_prune_dates_and_columns(spark):
     import datetime as dt
     import tempfile
