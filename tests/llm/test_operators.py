@@ -85,6 +85,18 @@ def test_similar_groups(documents, no_documents):
     assert jaccard_join.similar_groups(no_documents).count() == 0
 
 
+def test_few_pairs_of_dissimilar_variants_are_compared(spark, monkeypatch):
+    compared = []
+    similar = jaccard_join._similar
+    monkeypatch.setattr(jaccard_join, "_similar", lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
+    # made up: any two of 64 texts differ in one to six of six passages, too much to be similar
+    texts = [" ".join(f"word{part}x{choice >> part & 1}x{k}" for part in range(6) for k in range(10)) for choice in range(64)]
+    rows = [*enumerate(texts), (64, texts[0] + " end")]
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % 64 for i in range(65)}
+    assert sum(compared) <= 5 * len(rows)
+
+
 def test_benchmark_passages(spark, documents, no_documents):
     texts = made_up_texts()
     items = [("a", " ".join(texts[2].split()[5:30])), ("b", "one two"), ("c", None), ("d", " ".join(texts[3].split()[:12]))]
