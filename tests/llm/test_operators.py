@@ -199,6 +199,22 @@ def test_secret_network_learns_from_every_finding(spark):
     assert model.spans("see " + "Ab3dE6" * 5) and not model.spans("see " + "aeroline" * 4)
 
 
+def test_driver_gets_one_network_from_all_partitions(spark, monkeypatch):
+    rows = spark.range(80).selectExpr("id % 2 as label").repartition(8).checkpoint()
+    received, frame = [], type(rows)
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: received.append(collect(df)) or received[-1])
+
+    def read(batch):
+        labels = batch.column(0).to_numpy()
+        return [np.array([1 + label, 3]) for label in labels], labels
+
+    network = text_cnn.fit_partitions(rows, read, (40, 40), 4, (1,), rounds=2, least_steps=60)
+    assert [len(r) for r in received if "state" in r[0]] == [1, 1]
+    low, high = network.logits(np.array([1, 3, 2, 3]), np.array([0, 2, 4]), network.tables())
+    assert low < 0 < high
+
+
 def test_secret_network_learns():
     rng = random.Random(2)
     key, word = "abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789", "aeioulnrst"
