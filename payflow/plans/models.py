@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from payflow.functions import hours_between
 from payflow.operators import reports as rep
 from payflow.plans.common import clean_layer
-from payflow.sources.tables import run_id, workspace_dir
+from payflow.sources.tables import VersionedTable, run_id, workspace_dir
 
 SCORE_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 PRIOR_WEIGHT = 20.0
@@ -109,6 +109,10 @@ def failure_risk_model(spark: SparkSession, raw_dir: str, cutoff=SCORE_CUTOFF) -
     clients, events, _ = clean_layer(spark, raw_dir).tables()
     feats = failure_features(clients, events, cutoff).filter(F.col("status").isin("completed", "failed"))
     feats = feats.withColumn("label", (F.col("status") == "failed").cast("double"))
+    # Indexing, training and scoring each read the features; stored once, they need no further join.
+    store = VersionedTable(spark, os.path.join(workspace_dir(spark), "features", "failure_risk", run_id()))
+    store.write_next(feats, compression="zstd")
+    feats = store.read()
     train = feats.filter(F.col("created_at") < F.lit(cutoff))
     score = feats.filter(F.col("created_at") >= F.lit(cutoff)).drop("label", "status")
     categorical = ["type", "currency", "origin_country", "destination_country", "sector", "contract_tier"]

@@ -54,3 +54,20 @@ def test_segments_cover_active_clients(spark):
     active = clients.join(events.select("client_id").distinct(), "client_id", "left_semi")
     assert seg.count() == active.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_failure_risk_joins_features_only_once(spark, tmp_path):
+    at = F.expr("timestamp '2025-02-01' + make_interval(0, 0, 0, id)")
+    client = F.concat(F.lit("C"), F.col("id") % 5)
+    same = {"currency": "USD", "type": "pay_in", "amount": "5", "error_code": "NONE", "origin_country": "CO", "destination_country": "CO"}
+    status = F.when(F.col("id") % 3 == 0, "failed").otherwise("completed")
+    events = spark.range(60).select(
+        F.expr("uuid()").alias("event_id"), client.alias("client_id"), *[F.lit(v).alias(c) for c, v in same.items()], status.alias("status"),
+        at.cast("string").alias("created_at"), at.cast("string").alias("completed_at"), at.alias("ingested_at"))
+    clients = spark.range(5).select(client.alias("client_id"), *[F.lit("x").alias(c) for c in ("client_name", "sector", "contract_tier", "sign_up_date", "notes")])
+    retries = spark.createDataFrame([], "retry_id string, original_event_id string, retry_attempt string, retry_status string, retry_time string, ingested_at timestamp")
+    for name, rows in (("payment_events", events), ("client_accounts", clients), ("retry_logs", retries)):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    scored = models.failure_risk_model(spark, str(tmp_path))
+    assert scored.count() == 32  # from 1 March on
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
