@@ -104,6 +104,11 @@ def test_alignment_equals_the_whole_texts_tokens(spark, documents, limits):
     assert got == [(3 * i, *row) for i, row in enumerate(aligned_by_hand(TEXTS))]
 
 
+def test_a_worker_opens_the_tokenizers_once_for_all_blocks_of_documents():
+    paths = f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/piece_bpe_32k.model"
+    assert token_alignment._aligner(*paths) is token_alignment._aligner(*paths)
+
+
 def test_merging_many_frames_adds_up_pairs(monkeypatch):
     monkeypatch.setattr(token_alignment, "FRAME", 4)
     random, runs, expected = np.random.default_rng(2), [], Counter()
