@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payflow.llm import cover_tree, decontaminate, jaccard_join, language_id, license_scan, packing, secret_scan, suffix_dedup, text_cnn, toxicity, url_filter
-from payflow.llm.common import utf8
+from payflow.llm.common import mix, utf8
 from payflow.llm.components import components
 from payflow.llm.induced_sort import sort_suffixes
 
@@ -97,6 +97,13 @@ def test_few_pairs_of_dissimilar_variants_are_compared(spark, monkeypatch):
     assert sum(compared) <= 5 * len(rows)
 
 
+def test_sketches_tell_long_sets_apart():
+    sets = [np.sort(mix(np.arange(first, first + 900, dtype=np.uint64))) for first in (1, 151)]
+    differing = sum(((x.as_py() ^ y.as_py()) % 2**64).bit_count() for x, y in jaccard_join._sketches(sets))
+    common = (1800 - differing) // 2
+    assert 750 <= common < 85 * 1800 / 185  # no fewer than they share, too few for similar sets
+
+
 def test_benchmark_passages(spark, documents, no_documents):
     texts = made_up_texts()
     items = [("a", " ".join(texts[2].split()[5:30])), ("b", "one two"), ("c", None), ("d", " ".join(texts[3].split()[:12]))]
